@@ -41,28 +41,31 @@ def _measure(cv: Column) -> Column:
     return F.regexp_count(collapsed, F.lit("VC"))
 
 
-def porter_step1(word: Column) -> Column:
-    """Porter steps 1a (plurals), 1b (-eed, -ed, -ing) and 1c (y -> i).
-
-    game, gaming, gamed and games all give game; caresses -> caress,
-    ponies -> poni, hopping -> hop, filing -> file, happy -> happi.
-    Words of one or two letters are left alone, so no token becomes empty.
-    """
-    # Step 1a.
-    w = (
+def porter_step1a(word: Column) -> Column:
+    """Plurals: sses -> ss, ies -> i, ss stays, s is removed."""
+    return (
         F.when(word.endswith("sses"), _drop_last(word, 2))
         .when(word.endswith("ies"), _drop_last(word, 2))
         .when(word.endswith("ss"), word)
         .when(word.endswith("s"), _drop_last(word, 1))
         .otherwise(word)
     )
-    cv = _cv_form(w)
+
+
+def cv_form(word: Column) -> Column:
+    """The word's consonant/vowel form, e.g. 'toy' -> 'CVC', 'syzygy' -> 'CVCVCV'."""
+    return _cv_form(word)
+
+
+def porter_step1b(w: Column, cv: Column) -> Column:
+    """-eed -> -ee when m > 0; -ed and -ing removed when the stem has a vowel,
+    then at/bl/iz gain an e, a double consonant (not l, s, z) is undoubled,
+    and a short cvc stem (m = 1) gains an e. ``cv`` is ``cv_form(w)``."""
 
     def stem_cv(n: int) -> Column:
         return _drop_last(cv, n)
 
     def tidy(n: int) -> Column:
-        # After removing -ed / -ing: restore an e, or undouble a consonant.
         stem = _drop_last(w, n)
         scv = stem_cv(n)
         doubled = stem.rlike(r"([a-z])\1$") & scv.endswith("CC") & ~stem.rlike("[lsz]$")
@@ -74,20 +77,37 @@ def porter_step1(word: Column) -> Column:
             .otherwise(stem)
         )
 
-    # Step 1b.
-    w1b = (
-        F.when(
-            w.endswith("eed"),
-            F.when(_measure(stem_cv(3)) > 0, _drop_last(w, 1)).otherwise(w),
-        )
+    return (
+        F.when(w.endswith("eed"), F.when(_measure(stem_cv(3)) > 0, _drop_last(w, 1)).otherwise(w))
         .when(w.endswith("ed") & stem_cv(2).contains("V"), tidy(2))
         .when(w.endswith("ing") & stem_cv(3).contains("V"), tidy(3))
         .otherwise(w)
     )
-    # Step 1c. When it applies, w1b is a prefix of w, so its C/V form is too.
-    y_cv = cv.substr(F.lit(1), F.greatest(F.length(w1b) - 1, F.lit(0)))
-    stemmed = F.when(
-        w1b.endswith("y") & y_cv.contains("V"),
-        F.concat(_drop_last(w1b, 1), F.lit("i")),
-    ).otherwise(w1b)
-    return F.when(F.length(word) <= 2, word).otherwise(stemmed)
+
+
+def porter_step1c(w: Column, cv: Column, original: Column) -> Column:
+    """A final y becomes i when the stem before it has a vowel. ``cv`` is the
+    C/V form of the word before step 1b, of which ``w`` is then a prefix.
+    Words of one or two letters (``original``) are left alone."""
+    y_cv = cv.substr(F.lit(1), F.greatest(F.length(w) - 1, F.lit(0)))
+    stemmed = F.when(w.endswith("y") & y_cv.contains("V"), F.concat(_drop_last(w, 1), F.lit("i"))).otherwise(w)
+    return F.when(F.length(original) <= 2, original).otherwise(stemmed)
+
+
+def porter_step1(word: Column) -> Column:
+    """Porter steps 1a, 1b and 1c as one expression (game, gaming, gamed and
+    games all give game). For large inputs prefer ``stem_column``, which
+    computes the intermediate forms once."""
+    w = porter_step1a(word)
+    cv = _cv_form(w)
+    return porter_step1c(porter_step1b(w, cv), cv, word)
+
+
+def stem_column(df, source: str, target: str):
+    """``df`` with ``target`` = Porter step-1 stem of ``source``, built in
+    stages so each intermediate form is computed once per row."""
+    staged = df.withColumn("_s1a", porter_step1a(F.col(source)))
+    staged = staged.withColumn("_scv", _cv_form(F.col("_s1a")))
+    staged = staged.withColumn("_s1b", porter_step1b(F.col("_s1a"), F.col("_scv")))
+    staged = staged.withColumn(target, porter_step1c(F.col("_s1b"), F.col("_scv"), F.col(source)))
+    return staged.drop("_s1a", "_scv", "_s1b")
