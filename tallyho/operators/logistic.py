@@ -16,6 +16,7 @@ With theta = x.b and s the logistic function:
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,6 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.session import ship_with_tasks
+
 PARTIAL_SCHEMA = "pos int, g double"
 COST_POS = -1  # the row of a partial result that carries the cost
 
@@ -104,17 +107,16 @@ class GradientPass:
         bc = sc.broadcast(np.asarray(w, dtype=float))
         try:
             partial = self.points.mapInArrow(_partials(bc, self.size, self.bias), PARTIAL_SCHEMA)
-            rows = partial.groupBy("pos").agg(F.sum("g").alias("g")).collect()
+            summed = partial.groupBy("pos").agg(F.sum("g").alias("g")).toArrow()
         finally:
             bc.destroy()
         self.passes += 1
+        pos = summed.column("pos").to_numpy()
+        g = summed.column("g").to_numpy()
         grad = np.zeros(len(w))
-        cost = 0.0
-        for r in rows:
-            if r.pos == COST_POS:
-                cost = r.g
-            else:
-                grad[r.pos] = r.g
+        entries = pos != COST_POS
+        grad[pos[entries]] = g[entries]
+        cost = float(g[~entries].sum())
         return cost, grad
 
     def release(self):
@@ -279,3 +281,6 @@ def precision_recall_f1(counts: DataFrame) -> DataFrame:
         recall.alias("recall"),
         F.try_divide(2 * precision * recall, precision + recall).alias("f1"),
     )
+
+
+ship_with_tasks(sys.modules[__name__])

@@ -12,12 +12,15 @@ signature become candidates, and only candidates are scored exactly.
 
 from __future__ import annotations
 
+import sys
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.session import ship_with_tasks
+
 from tallyho.operators.neighbors import _broadcast_if_small, dot_scores, ranking_score
 from tallyho.operators.ranking import top_k_per_group
 
@@ -100,3 +103,6 @@ def approx_knn_neighbors(vectors: DataFrame, links: DataFrame, queries: DataFram
     rows_ = _broadcast_if_small(best_docs.drop("rank")).join(links.select("doc_id", "category"), "doc_id")
     order = [F.desc(ranking_score(F.col("score"))), F.asc("doc_id"), F.asc("category")]
     return top_k_per_group(rows_, k, ["query_id"], order).select("query_id", "rank", "doc_id", "category", "score")
+
+
+ship_with_tasks(sys.modules[__name__])

@@ -52,3 +52,12 @@ def output_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
     if out:
         return out.rstrip("/")
     return f"{shared_dir(spark)}/tallyho-out/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module) -> None:
+    """Send a module's functions to Python workers by value, so tasks that run
+    them (``mapInArrow`` bodies) work on executors without this package
+    installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
