@@ -217,3 +217,23 @@ SELECT p.word, v.pos
 FROM (VALUES ('applicant'), ('and'), ('attack'), ('protein'), ('car')) AS p(word)
 LEFT JOIN vocab v USING (word)
 """
+
+SIMILAR_PAGE_PAIRS = CORPUS_CTE + """
+, page_norms AS (
+    SELECT doc_id, sqrt(sum(weight * weight)) AS nd FROM tfidf GROUP BY doc_id HAVING sqrt(sum(weight * weight)) > 0
+),
+page_dots AS (
+    SELECT a.doc_id, b.doc_id AS other_doc_id, sum(a.weight * b.weight) AS dot
+    FROM tfidf a JOIN tfidf b ON a.pos = b.pos AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id
+),
+page_cosines AS (
+    SELECT d.doc_id, d.other_doc_id, d.dot / (na.nd * nb.nd) AS cosine
+    FROM page_dots d JOIN page_norms na ON na.doc_id = d.doc_id JOIN page_norms nb ON nb.doc_id = d.other_doc_id
+)
+SELECT doc_id, rank, other_doc_id, cosine FROM (
+    SELECT doc_id, other_doc_id, cosine,
+        CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(cosine, 12) DESC, other_doc_id) AS INTEGER) AS rank
+    FROM page_cosines WHERE cosine > 0
+) WHERE rank <= 5
+"""

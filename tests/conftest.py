@@ -1,13 +1,9 @@
 import os
-import sys
-from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from tallyho.session import local_session  # noqa: E402
+from tallyho.session import local_session
 
 LINE_TABLES = ["trip_lines", "page_lines", "category_lines", "train_lines", "test_lines", "search_queries", "stop_words"]
 
