@@ -73,13 +73,34 @@ def word_counts(bag: DataFrame) -> DataFrame:
     return bag.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def count_floor(counts: DataFrame, size: int) -> int:
+    """A count c such that the ``size`` most frequent words all have
+    count >= c, and few other words do: the largest power of two with at
+    least ``size`` words at or above it (1 when the corpus has fewer words).
+
+    Words are grouped by floor(log2(count)), at most 64 groups, so only a
+    tiny histogram reaches the driver."""
+    levels = counts.groupBy(F.floor(F.log2("count")).alias("level")).agg(F.count(F.lit(1)).alias("words"))
+    above = 0
+    for row in sorted(levels.collect(), key=lambda r: -r.level):
+        above += row.words
+        if above >= size:
+            return 2 ** int(row.level)
+    return 1
+
+
 def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` most frequent words, ties by word, numbered from 0.
 
-    A bounded top-k (``TakeOrderedAndProject``) followed by numbering of at
-    most ``size`` rows, so the result is at most ``size`` rows and can be
-    broadcast to every task."""
-    best = top_k(counts, size, [F.desc("count"), F.asc("word")], rank="_rank")
+    Words below ``count_floor`` cannot be among the ``size`` best and are
+    filtered out first; the rest go through a bounded top-k
+    (``TakeOrderedAndProject``), so the final merge sees a few times ``size``
+    rows however many partitions the counts have. The result is at most
+    ``size`` rows and can be broadcast to every task. ``counts`` is read
+    twice and should be a written table."""
+    floor = count_floor(counts, size)
+    candidates = counts.filter(F.col("count") >= floor)
+    best = top_k(candidates, size, [F.desc("count"), F.asc("word")], rank="_rank")
     return best.select("word", (F.col("_rank") - 1).alias("pos"), "count")
 
 
@@ -152,9 +173,10 @@ class TextIndex:
 
 def fit_vocabulary(spark: SparkSession, parsed: DataFrame, folder: str, size: int = VOCABULARY_SIZE,
                    rule: TokenRule = keep_all) -> tuple[DataFrame, DataFrame]:
-    """Bag of words and vocabulary, both written under ``folder``."""
+    """Bag of words, word counts and vocabulary, written under ``folder``."""
     bag = materialize(spark, bag_of_words(parsed, rule=rule), f"{folder}/bag")
-    vocab = materialize(spark, vocabulary(word_counts(bag), size), f"{folder}/vocabulary")
+    counts = materialize(spark, word_counts(bag), f"{folder}/word_counts")
+    vocab = materialize(spark, vocabulary(counts, size), f"{folder}/vocabulary")
     return bag, vocab
 
 

@@ -182,3 +182,15 @@ def test_simple_regression(spark):
     m = L.moments(pts, "y", ["x"])
     rows = L.descend_after_step(m, start=0.1, rate=0.01, max_iter=1, tol=0.0)
     assert rows[0][1] == pytest.approx(223.71) and rows[0][2] == pytest.approx(0.326333, abs=1e-6)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=5000), min_size=0, max_size=60), st.integers(min_value=1, max_value=40))
+def test_vocabulary_floor_keeps_exact_top(spark, counts, size):
+    rows = [(f"w{i:03d}", c) for i, c in enumerate(counts)]
+    df = spark.createDataFrame(rows, "word string, count long")
+    got = [(r["word"], r["pos"], r["count"]) for r in X.vocabulary(df, size).orderBy("pos").collect()]
+    best = sorted(rows, key=lambda r: (-r[1], r[0]))[:size]
+    assert got == [(w, i, c) for i, (w, c) in enumerate(best)]
+    floor = X.count_floor(df, size)
+    assert all(c >= floor for _, c in best)
