@@ -13,6 +13,22 @@ def category_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
 
 
+def name_variants(counts: DataFrame) -> DataFrame:
+    """Categories whose names differ only in letter case or surrounding
+    spaces: ``category_key`` (lower-cased, spaces trimmed), each spelling
+    with its link rows ``n``, the number of ``spellings`` under the key and
+    their ``key_links``. Keys with a single spelling are left out. The
+    window runs over distinct category names, a handful per key."""
+    key = Window.partitionBy("category_key")
+    keyed = counts.withColumn("category_key", F.lower(F.trim(F.col("category"))))
+    grouped = keyed.select(
+        "category_key", "category", "n",
+        F.count(F.lit(1)).over(key).alias("spellings"),
+        F.sum("n").over(key).alias("key_links"),
+    )
+    return grouped.filter(F.col("spellings") >= 2)
+
+
 def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, [F.desc("n"), F.asc("category")]).select("rank", "category", "n")
 

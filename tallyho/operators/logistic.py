@@ -16,6 +16,7 @@ With theta = x.b and s the logistic function:
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass, field
 
@@ -270,17 +271,58 @@ def confusion_counts(predictions: DataFrame) -> DataFrame:
     )
 
 
-def precision_recall_f1(counts: DataFrame) -> DataFrame:
-    """precision, recall and their harmonic mean; null where undefined."""
+def precision_recall_f1(counts: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """precision, recall and their harmonic mean; null where undefined.
+    ``keep`` names columns of ``counts`` carried in front."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     precision = F.try_divide(tp.cast("double"), tp + fp)
     recall = F.try_divide(tp.cast("double"), tp + fn)
     return counts.select(
-        "tp", "fp", "fn",
+        *(keep or []), "tp", "fp", "fn",
         precision.alias("precision"),
         recall.alias("recall"),
         F.try_divide(2 * precision * recall, precision + recall).alias("f1"),
     )
 
 
+def probability_cuts(thresholds: list[float]) -> list[tuple[str, float, float]]:
+    """(rule, level, score cut): probability s(score) > t is score > ln(t / (1 - t))."""
+    return [("probability", float(t), math.log(t / (1.0 - t))) for t in thresholds]
+
+
+def top_share_cuts(predictions: DataFrame, shares: list[float], accuracy: int = 10000) -> list[tuple[str, float, float]]:
+    """(rule, level, score cut) flagging about the top ``share`` of documents
+    by score: the cut is the approximate (1 - share) quantile of the scores,
+    from Spark's mergeable quantile sketch (a handful of numbers reach the
+    driver). Counts at each cut are exact."""
+    probs = [1.0 - s for s in shares]
+    row = predictions.agg(F.percentile_approx("score", probs, accuracy).alias("q")).first()
+    if row.q is None:
+        return []
+    return [("top_share", float(s), float(q)) for s, q in zip(shares, row.q)]
+
+
+def threshold_report(predictions: DataFrame, cuts: list[tuple[str, float, float]]) -> DataFrame:
+    """``rule, level, score_cut, tp, fp, fn, precision, recall, f1`` with a
+    document flagged positive when its score exceeds each cut. All cuts are
+    counted in one aggregation (partial per task), then stacked one row each."""
+    p, y = F.col("score"), F.col("label")
+    counts = []
+    for i, (_, _, cut) in enumerate(cuts):
+        c = F.lit(float(cut))
+        counts += [
+            F.count_if((p > c) & (y == 1)).alias(f"tp{i}"),
+            F.count_if((p > c) & (y == 0)).alias(f"fp{i}"),
+            F.count_if((p <= c) & (y == 1)).alias(f"fn{i}"),
+        ]
+    row = predictions.agg(*counts)
+    rows = F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(float(level)).alias("level"), F.lit(float(cut)).alias("score_cut"),
+                 F.col(f"tp{i}").alias("tp"), F.col(f"fp{i}").alias("fp"), F.col(f"fn{i}").alias("fn"))
+        for i, (rule, level, cut) in enumerate(cuts)
+    ])
+    stacked = row.select(F.explode(rows).alias("_r")).select("_r.*")
+    return precision_recall_f1(stacked, keep=["rule", "level", "score_cut"])
+
+
 ship_with_tasks(sys.modules[__name__])

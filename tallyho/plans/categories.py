@@ -29,6 +29,12 @@ def category_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     return C.category_counts(_links(spark, tables))
 
 
+def category_name_variants(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Link counts of categories spelled in several ways (case, surrounding
+    spaces), to size the duplicates a case-blind count would merge."""
+    return C.name_variants(C.category_counts(_links(spark, tables)))
+
+
 def category_count_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     return C.count_summary(C.category_counts(_links(spark, tables)))
 

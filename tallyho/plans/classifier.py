@@ -191,6 +191,25 @@ def evaluate_logistic_l2(spark: SparkSession, tables: Tables, out: str | None =
     return G.precision_recall_f1(G.confusion_counts(predictions))
 
 
+THRESHOLDS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+TOP_SHARES = [0.01, 0.02, 0.05, 0.1, 0.2, 0.5]
+
+
+def logistic_threshold_report(spark: SparkSession, tables: Tables, out: str | None = None,
+                              thresholds: list[float] | None = None,
+                              shares: list[float] | None = None) -> DataFrame:
+    """Precision, recall and F1 of the optimal L2 classifier (as in
+    predict_l2_optimum) on the held-out corpus at several operating points:
+    probability thresholds (0.5 is the default rule, score > 0) and score
+    cuts flagging the top 1% to 50% of documents, which stay informative
+    when a strong penalty packs the probabilities near the class prior.
+    Predictions are written to ``<out>/predictions``."""
+    folder = output_dir(spark, "logistic_threshold_report", out)
+    predictions = materialize(spark, predict_l2_optimum(spark, tables, folder), folder + "/predictions")
+    cuts = G.probability_cuts(thresholds or THRESHOLDS) + G.top_share_cuts(predictions, shares or TOP_SHARES)
+    return G.threshold_report(predictions, cuts)
+
+
 def fit_logistic_l2_optimum(spark: SparkSession, tables: Tables, out: str | None = None,
                             l2: float = 0.01) -> DataFrame:
     """Exact minimiser of NLL / n + l2 ||b||^2 (L-BFGS); saved to ``<out>/model``."""

@@ -149,6 +149,17 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, category) AS INTEGER) AS
 FROM ({LINKS_CTE_BODY}) GROUP BY category ORDER BY rank LIMIT 10
 """
 
+CATEGORY_NAME_VARIANTS = f"""
+WITH counts AS (SELECT category, count(*) AS n FROM ({LINKS_CTE_BODY}) GROUP BY category),
+keyed AS (
+    SELECT lower(trim(category, ' ')) AS category_key, category, n,
+        count(*) OVER (PARTITION BY lower(trim(category, ' '))) AS spellings,
+        sum(n) OVER (PARTITION BY lower(trim(category, ' '))) AS key_links
+    FROM counts
+)
+SELECT category_key, category, n, spellings, key_links FROM keyed WHERE spellings >= 2
+"""
+
 CATEGORY_COUNT_SUMMARY = f"""
 WITH counts AS (SELECT category, count(*) AS n FROM ({LINKS_CTE_BODY}) GROUP BY category),
 ranked AS (SELECT n, row_number() OVER (ORDER BY n) AS r, count(*) OVER () AS c FROM counts),

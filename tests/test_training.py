@@ -1,6 +1,8 @@
 """Descent recurrences checked against row-by-row NumPy versions written from
 their definitions, on the sf0.01 tables."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +139,35 @@ def test_prediction_scores(spark, sf001):
     counts = classifier.confusion_counts(spark, sf001).first()
     assert counts.tp + counts.fp + counts.fn + counts.tn == preds.count()
     assert preds.filter((F.col("score") > 0) != (F.col("prediction") == 1)).count() == 0
+
+
+def test_threshold_report_counts(spark):
+    cut = {t: math.log(t / (1 - t)) for t in classifier.THRESHOLDS}
+    scores = [-800.0, -3.0, -1.0, 0.0, 0.0, 1e-12, 0.5, cut[0.7], 2.0, 800.0] + [cut[0.2], cut[0.9] + 1e-9]
+    labels = [0, 1, 0, 1, 0, 1, 1, 0, 1, 1, 1, 0]
+    rows = [(f"d{i}", s, int(s > 0), y) for i, (s, y) in enumerate(zip(scores, labels))]
+    preds = spark.createDataFrame(rows, "doc_id string, score double, prediction int, label int")
+    got = {r.level: r for r in G.threshold_report(preds, G.probability_cuts(classifier.THRESHOLDS)).collect()}
+    assert sorted(got) == classifier.THRESHOLDS
+    for t in classifier.THRESHOLDS:
+        tp = sum(1 for s, y in zip(scores, labels) if s > cut[t] and y == 1)
+        fp = sum(1 for s, y in zip(scores, labels) if s > cut[t] and y == 0)
+        fn = sum(1 for s, y in zip(scores, labels) if s <= cut[t] and y == 1)
+        r = got[t]
+        assert (r.tp, r.fp, r.fn) == (tp, fp, fn)
+        p = tp / (tp + fp) if tp + fp else None
+        q = tp / (tp + fn) if tp + fn else None
+        assert r.precision == pytest.approx(p) and r.recall == pytest.approx(q)
+    default = got[0.5]
+    conf = G.confusion_counts(preds).first()
+    assert (default.tp, default.fp, default.fn) == (conf.tp, conf.fp, conf.fn)
+
+
+def test_top_share_cuts_flag_the_top(spark):
+    rows = [(f"d{i}", float(i), 0, i % 3 == 0) for i in range(1000)]
+    preds = spark.createDataFrame(rows, "doc_id string, score double, prediction int, label boolean")
+    preds = preds.withColumn("label", F.col("label").cast("int"))
+    report = G.threshold_report(preds, G.top_share_cuts(preds, [0.01, 0.1, 0.5])).collect()
+    flagged = {r.level: r.tp + r.fp for r in report}
+    assert flagged == pytest.approx({0.01: 10, 0.1: 100, 0.5: 500}, abs=2)
+    assert all(r.rule == "top_share" for r in report)
