@@ -248,3 +248,39 @@ SELECT doc_id, rank, other_doc_id, cosine FROM (
     FROM page_cosines WHERE cosine > 0
 ) WHERE rank <= 5
 """
+
+KNN_LEAVE_ONE_OUT_ACCURACY = CORPUS_CTE + """
+, linked AS (SELECT * FROM tfidf WHERE doc_id IN (SELECT doc_id FROM links)),
+linked_pages AS (SELECT DISTINCT doc_id FROM linked),
+linked_dots AS (
+    SELECT a.doc_id, b.doc_id AS other_doc_id, sum(a.weight * b.weight) AS score
+    FROM linked a JOIN linked b ON a.pos = b.pos AND a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id
+),
+page_pairs AS (
+    SELECT p.doc_id, q.doc_id AS other_doc_id, coalesce(d.score, 0.0) AS score
+    FROM linked_pages p JOIN linked_pages q ON p.doc_id <> q.doc_id
+    LEFT JOIN linked_dots d ON d.doc_id = p.doc_id AND d.other_doc_id = q.doc_id
+),
+neighbour_rows AS (
+    SELECT * FROM (
+        SELECT pp.doc_id, pp.other_doc_id, pp.score, l.category,
+            row_number() OVER (PARTITION BY pp.doc_id
+                               ORDER BY round(pp.score, 12) DESC, pp.other_doc_id, l.category) AS r
+        FROM page_pairs pp JOIN links l ON l.doc_id = pp.other_doc_id
+    ) WHERE r <= 10
+),
+page_votes AS (SELECT doc_id, category, count(*) AS votes FROM neighbour_rows GROUP BY doc_id, category),
+predicted AS (
+    SELECT * FROM (
+        SELECT doc_id, category, row_number() OVER (PARTITION BY doc_id ORDER BY votes DESC, category) AS r
+        FROM page_votes
+    ) WHERE r = 1
+),
+judged AS (
+    SELECT p.doc_id, EXISTS (SELECT 1 FROM links l WHERE l.doc_id = p.doc_id AND l.category = p.category) AS correct
+    FROM predicted p
+)
+SELECT count(*) AS pages, count(*) FILTER (WHERE correct) AS correct,
+    CAST(count(*) FILTER (WHERE correct) AS DOUBLE) / count(*) AS accuracy
+FROM judged
+"""
