@@ -23,29 +23,39 @@ from tallyho.sources.tables import read_table
 CLEAR = 0.5  # least probability of the predicted language
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, the same whenever the stored table is
+    read; ids may be missing or repeated."""
+    return docs.withColumn("row_number_", F.monotonically_increasing_id())
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` less the rows that ``rows`` numbers."""
+    return numbered(docs).join(rows.select("row_number_"), "row_number_", "left_anti").select(*docs.columns)
+
+
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with a recognised language; the model learns from their own labels."""
-    guessed = language.identify(docs.withColumn("_text", F.col("text")), language.train(docs), "_text")
-    return guessed.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= CLEAR)).select(*docs.columns)
+    guessed = language.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), language.train(docs))
+    return guessed.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= CLEAR)).select("doc.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of every class of near duplicates."""
-    classes = simhash.near_duplicate_classes(docs, shingle=3, max_distance=2)
-    others = classes.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of every class of near duplicates."""
+    classes = simhash.near_duplicate_classes(numbered(docs), shingle=3, max_distance=2, key="row_number_")
+    return without(docs, classes.filter("row_number_ <> component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without any benchmark passage of ten words or more."""
-    found = decontaminate.contamination(*decontaminate.find_passages(docs, read_table(spark, tables, "benchmark")))
-    return docs.join(found.filter("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = decontaminate.find_passages(numbered(docs), read_table(spark, tables, "benchmark"), key="row_number_")
+    return without(docs, decontaminate.contamination(*found, key="row_number_").filter("contaminated"))
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in which no secret was found."""
-    found = secret_scan.find_secrets(docs, output_dir(spark, "secret-ledger"))
-    return docs.join(found.filter("size(spans) > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = secret_scan.find_secrets(numbered(docs), output_dir(spark, "secret-ledger"), key="row_number_")
+    return without(docs, found.filter("size(spans) > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
