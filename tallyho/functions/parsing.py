@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign and exponent; no hex, no suffixes,
 # no digit separators.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # The only accepted timestamp layout: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def is_numeric(field: Column) -> Column:

@@ -88,10 +88,10 @@ def porter_step1b(w: Column, cv: Column) -> Column:
 def porter_step1c(w: Column, cv: Column, original: Column) -> Column:
     """A final y becomes i when the stem before it has a vowel. ``cv`` is the
     C/V form of the word before step 1b, of which ``w`` is then a prefix.
-    Words of one or two letters (``original``) are left alone."""
+    A word that would vanish (``s``) stays as it was (``original``)."""
     y_cv = cv.substr(F.lit(1), F.greatest(F.length(w) - 1, F.lit(0)))
     stemmed = F.when(w.endswith("y") & y_cv.contains("V"), F.concat(_drop_last(w, 1), F.lit("i"))).otherwise(w)
-    return F.when(F.length(original) <= 2, original).otherwise(stemmed)
+    return F.when(stemmed == "", original).otherwise(stemmed)
 
 
 def porter_step1(word: Column) -> Column:

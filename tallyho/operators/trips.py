@@ -132,6 +132,12 @@ def highest_medallion_rides(rides: DataFrame, k: int = 10) -> DataFrame:
     return best.select("rank", "medallion", "rides")
 
 
+def highest_licenses(totals: DataFrame, k: int = 10) -> DataFrame:
+    """The drivers whose licence strings sort last, with their totals (by key, not amount)."""
+    best = top_k(totals, k, [F.desc("hack_license")])
+    return best.select("rank", *totals.columns)
+
+
 def top_clean_rows(lines: DataFrame, k: int = 10) -> DataFrame:
     """The greatest clean lines comparing their raw field strings in order."""
     f = split_fields(F.col("value"))

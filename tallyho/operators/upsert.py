@@ -2,12 +2,13 @@
 
 Each merge writes a complete new version (``<table>/data/v=N``) and then the
 names of the files it merged (``<table>/files/v=N``). A version counts only
-once its file list is committed, so a merge interrupted at any point is
-simply redone on restart: nothing is lost, and no file is merged twice.
+once its file list is complete (each row says how long the list is), so a
+merge interrupted at any point is simply redone on restart: nothing is lost, and no file is merged twice.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -31,10 +32,10 @@ class VersionedTable:
         manifest = self._manifest()
         if manifest is None:
             return 0, set()
-        rows = manifest.select("v", "file").collect()
-        if not rows:
-            return 0, set()
-        return max(r.v for r in rows), {r.file for r in rows}
+        rows = manifest.select("v", "file", "files").collect()
+        found = Counter(r.v for r in rows)
+        whole = [r for r in rows if found[r.v] == r.files]
+        return max((r.v for r in whole), default=0), {r.file for r in whole}
 
     def read(self, version: int) -> DataFrame | None:
         if version == 0:
@@ -43,8 +44,8 @@ class VersionedTable:
 
     def commit(self, version: int, data: DataFrame, files: list[str]) -> None:
         data.write.mode("overwrite").parquet(f"{self.path}/data/v={version}")
-        names = self.spark.createDataFrame([(f,) for f in files], "file string")
-        names.write.mode("overwrite").parquet(f"{self.path}/files/v={version}")
+        names = self.spark.createDataFrame([(f, len(files)) for f in files], "file string, files long")
+        names.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/files/v={version}")
 
 
 def delivery_files(lines: DataFrame) -> list[str]:

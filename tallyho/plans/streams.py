@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.functions.parsing import seconds_of_day
 from tallyho.operators import neighbors as N
 from tallyho.operators import text as X
 from tallyho.operators import trips as T
@@ -87,7 +88,9 @@ def stream_driver_day_late(spark: SparkSession, tables: Tables, out: str | None
     the input runs out are not emitted yet."""
     folder = output_dir(spark, "stream_driver_day_late", out)
     rows = T.driver_day_rows(T.clean_trips(stream_table(spark, tables, "trip_lines")))
-    rows = rows.withColumn("_pickup", F.col("pickup_datetime").cast("timestamp"))
+    # The pickup as if it were UTC, so that days do not depend on the session's time zone.
+    days_before = F.unix_date(F.to_date("pickup_datetime")) * 86400
+    rows = rows.withColumn("_pickup", F.timestamp_seconds(days_before + seconds_of_day(F.col("pickup_datetime"))))
     days = (
         rows.withWatermark("_pickup", lateness)
         .groupBy("hack_license", F.window("_pickup", "1 day").alias("_day"))
@@ -99,7 +102,7 @@ def stream_driver_day_late(spark: SparkSession, tables: Tables, out: str | None
             F.sum(T.is_night(F.col("pickup_datetime"))).cast("bigint").alias("night_rides"),
             F.sum("total_amount").alias("total"),
         )
-        .select("hack_license", F.to_date(F.col("_day.start")).alias("day"),
+        .select("hack_license", F.date_from_unix_date((F.unix_seconds("_day.start") / 86400).cast("int")).alias("day"),
                 "hours", "miles", "rides", "tolls", "night_rides", "total")
     )
     writer = days.writeStream.outputMode("append").format("parquet").option("path", folder + "/days")

@@ -96,6 +96,14 @@ def highest_medallion_rides(spark: SparkSession, tables: Tables, k: int = 10) ->
     return T.highest_medallion_rides(T.rides_per_taxi(_trips(spark, tables)), k)
 
 
+def highest_license_minutes(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
+    return T.highest_licenses(T.driver_total_minutes(_trips(spark, tables)), k)
+
+
+def highest_license_paid(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
+    return T.highest_licenses(T.driver_total_paid(_trips(spark, tables)), k)
+
+
 def top_clean_rows(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     return T.top_clean_rows(read_table(spark, tables, TRIPS), k)
 

@@ -132,6 +132,18 @@ SELECT CAST(row_number() OVER (ORDER BY medallion DESC) AS INTEGER) AS rank, med
 FROM trips GROUP BY medallion ORDER BY rank LIMIT 10
 """
 
+HIGHEST_LICENSE_MINUTES = CLEAN_TRIPS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY hack_license DESC) AS INTEGER) AS rank, hack_license,
+    sum(trip_time_in_secs) / 60.0 AS minutes
+FROM trips WHERE trip_time_in_secs IS NOT NULL GROUP BY hack_license ORDER BY rank LIMIT 10
+"""
+
+HIGHEST_LICENSE_PAID = CLEAN_TRIPS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY hack_license DESC) AS INTEGER) AS rank, hack_license,
+    sum(total_amount) AS paid
+FROM trips WHERE total_amount IS NOT NULL GROUP BY hack_license ORDER BY rank LIMIT 10
+"""
+
 TOP_CLEAN_ROWS = CLEAN_TRIPS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY f DESC) AS INTEGER) AS rank, value
 FROM trips ORDER BY rank LIMIT 10

@@ -18,6 +18,8 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+SECOND_FIELD = r'^(?:"(?:[^"]|"")*+"[^,]*|[^",][^,]*|),'  # a comma after the first field
+
 
 def parse_links(lines: DataFrame) -> DataFrame:
     """Naive parse: the first two comma fields, every double quote deleted,
@@ -37,12 +39,17 @@ def parse_links(lines: DataFrame) -> DataFrame:
 
 def parse_links_csv(lines: DataFrame) -> DataFrame:
     """Quote-aware parse of each non-empty line as one CSV record, so that
-    quoted categories holding commas stay whole."""
+    quoted categories holding commas stay whole. An empty field is an empty
+    string; a category is null only if the line has no second field."""
     rec = F.from_csv(F.col("value"), LINK_SCHEMA, CSV_OPTIONS)
     return (
         lines.filter(F.length("value") >= 1)
-        .select("line_id", rec.alias("_r"))
-        .select("line_id", F.col("_r.doc_id").alias("doc_id"), F.col("_r.category").alias("category"))
+        .select("line_id", "value", rec.alias("_r"))
+        .select(
+            "line_id",
+            F.coalesce("_r.doc_id", F.lit("")).alias("doc_id"),
+            F.coalesce("_r.category", F.when(F.col("value").rlike(SECOND_FIELD), "")).alias("category"),
+        )
     )
 
 

@@ -18,16 +18,30 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyho.sources.tables import Tables, table_path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables: Tables, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table (a folder of files, or one file) as a file stream.
-    New files dropped into the folder are picked up as they arrive."""
+    """A line table (a folder of files, or one file) as a file stream.
+
+    New files dropped into the folder are picked up as they arrive. A path not
+    ending in ``.parquet`` is read as text, like in batch jobs, unless it is a
+    folder of Parquet files; text lines have a null ``line_id``."""
     path = table_path(tables, name).rstrip("/")
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet"):
-        folder, _, leaf = path.rpartition("/")
-        return reader.option("pathGlobFilter", leaf).parquet(folder)
-    return reader.parquet(path)
+    folder = is_folder(spark, path)
+    parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path") if folder else None
+    parquet = path.endswith(".parquet") or (folder and bool(parts.take(1)))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    if not folder:  # a file stream watches folders
+        path, _, leaf = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", leaf)
+    if parquet:
+        return reader.schema(spark.read.parquet(table_path(tables, name)).schema).parquet(path)
+    lines = reader.text(path)
+    return lines.select(F.lit(None).cast("long").alias("line_id"), F.input_file_name().alias("file"), "value")
 
 
 def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> None:

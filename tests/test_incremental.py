@@ -48,3 +48,43 @@ def test_streams_resume_after_restart(spark, sf001, tmp_path):
     _same(got, want, ["line_id"])
     _same(streams.stream_driver_earnings(spark, tables, out=earn),
           trips.driver_earnings_per_minute(spark, sf001), ["hack_license"])
+
+
+def test_streams_read_files_folders_and_text_alike(spark, sf001, tmp_path):
+    links = spark.read.parquet(f"{sf001}/category_lines.parquet")
+    folder, text = str(tmp_path / "parts.parquet"), str(tmp_path / "links.txt")
+    links.repartition(3).write.parquet(folder)
+    links.select("value").repartition(2).write.option("compression", "bzip2").text(text)
+    want = streams.stream_category_counts(spark, sf001, out=str(tmp_path / "one"))
+    for i, path in enumerate((folder, text)):
+        got = streams.stream_category_counts(spark, {"category_lines": path}, out=str(tmp_path / f"many{i}"))
+        _same(got, want, ["category"])
+
+
+def test_upsert_ignores_a_half_written_file_list(spark, sf001, tmp_path):
+    out = tmp_path / "days"
+    upserts.upsert_driver_day_features(spark, sf001, out=str(out), batches=3)
+    listed = out / "table" / "files" / "v=3"
+    rows = spark.read.parquet(str(listed)).collect()
+    assert len(rows) > 1
+    # A list that broke off after its first row, as a crash might leave it.
+    spark.createDataFrame(rows[:1], "file string, files long").coalesce(1).write.parquet(str(tmp_path / "cut"))
+    shutil.copytree(tmp_path / "cut", listed, dirs_exist_ok=True)
+    for part in listed.glob("*.parquet"):
+        if not (tmp_path / "cut" / part.name).exists():
+            part.unlink()
+    again = upserts.upsert_driver_day_features(spark, sf001, out=str(out), batches=3)
+    _same(again, trips.driver_day_features(spark, sf001), ["hack_license", "day"])
+
+
+def test_late_days_do_not_depend_on_the_time_zone(spark, sf001, tmp_path):
+    want = streams.stream_driver_day_late(spark, sf001, out=str(tmp_path / "utc"))
+    want = [tuple(r) for r in want.orderBy("hack_license", "day").collect()]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = streams.stream_driver_day_late(spark, sf001, out=str(tmp_path / "new_york"))
+        got = [tuple(r) for r in got.orderBy("hack_license", "day").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[:2] + r[4:5] for r in got] == [r[:2] + r[4:5] for r in want] and want

@@ -22,10 +22,10 @@ from .builders import CORPUS, LINKS, trip_line, write_lines, write_queries
 
 def test_number_pattern_cases(spark):
     values = ["1", "+1.5", "-0.25", ".5", "5.", "1e5", "2E-3", " 3.60", "3.60 ", "", "NA", "abc", "1_000",
-              "1d", "0x1p3", "-", "1.2.3", "e5", None]
+              "1d", "0x1p3", "-", "1.2.3", "e5", None, "12\r", "12\n"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.ok for r in df.select(is_numeric(F.col("v")).alias("ok")).collect()]
-    assert got == [True] * 9 + [False] * 10
+    assert got == [True] * 9 + [False] * 12
 
 
 @settings(max_examples=60, deadline=None)
@@ -33,7 +33,7 @@ def test_number_pattern_cases(spark):
 def test_number_pattern_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.ok for r in df.select(is_numeric(F.col("v")).alias("ok")).collect()]
-    want = [re.fullmatch(NUMBER_PATTERN.strip("^$"), v.strip(" ")) is not None for v in values]
+    want = [re.fullmatch(NUMBER_PATTERN.replace(r"\z", r"\Z").strip("^$"), v.strip(" ")) is not None for v in values]
     assert got == want
 
 
@@ -109,12 +109,12 @@ def test_tagged_parsing_and_tokens(spark, tmp_path):
 
 def test_link_parsers(spark, tmp_path):
     folder = str(tmp_path)
-    write_lines(spark, folder, "category_lines", ['"1","Cities_in_Ohio,_USA"', '"2", "spaced"', "nocomma", '"3",""'])
+    write_lines(spark, folder, "category_lines", ['"1","Cities_in_Ohio,_USA"', '"2", "spaced"', "nocomma", '"3",""', "7,", ",b"])
     lines = spark.read.parquet(f"{folder}/category_lines.parquet")
     naive = {r.doc_id: r.category for r in parse_links(lines).collect()}
-    assert naive == {"1": "Cities_in_Ohio", "2": " spaced", "3": ""}
+    assert naive == {"1": "Cities_in_Ohio", "2": " spaced", "3": "", "7": "", "": "b"}
     csv = {r.doc_id: r.category for r in parse_links_csv(lines).collect()}
-    assert csv["1"] == "Cities_in_Ohio,_USA" and csv["nocomma"] is None and csv["3"] == ""
+    assert csv["1"] == "Cities_in_Ohio,_USA" and csv["nocomma"] is None and csv["3"] == csv["7"] == "" and csv[""] == "b"
 
 
 def test_porter_step1(spark):
@@ -122,7 +122,7 @@ def test_porter_step1(spark):
              "plastered": "plaster", "motoring": "motor", "sing": "sing", "conflated": "conflate",
              "troubled": "trouble", "sized": "size", "hopping": "hop", "falling": "fall", "fizzed": "fizz",
              "filing": "file", "happy": "happi", "sky": "sky", "game": "game", "gaming": "game",
-             "gamed": "game", "games": "game", "is": "is"}
+             "gamed": "game", "games": "game", "is": "i", "as": "a", "s": "s", "by": "by"}
     df = spark.createDataFrame([(k,) for k in cases], "w string")
     one = {r.w: r.s for r in df.select("w", porter_step1(F.col("w")).alias("s")).collect()}
     staged = {r.w: r.s for r in stem_column(df, "w", "s").collect()}
