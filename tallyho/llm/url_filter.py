@@ -50,7 +50,7 @@ def matching_rule(rules: list[UrlRule], host: Column, path: Column) -> Column:
     """The longest fitting rule as ``rule, verdict``, or null."""
     longest = sorted(rules, key=lambda r: len(r.host + r.path), reverse=True)
     return F.coalesce(
-        F.lit(None),
+        F.lit(None).cast("struct<rule:string,verdict:string>"),
         *(
             F.when(r.fits(host, path), F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict")))
             for r in longest
