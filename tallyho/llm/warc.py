@@ -249,7 +249,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
     def record_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(RECORD.values())], list(RECORD))
 
-    spread = files.select("name").repartition(max(1, files.count()))
+    spread = files.select("name").repartitionByRange(max(1, files.count()), "name")  # one file a task
     return spread.mapInArrow(
         read,
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string",
