@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyho.llm.common import saved, worker_state
 
 END_OF_TEXT = 1
-KNOWN_WORDS = 1 << 20  # words whose ids a Python worker remembers
+KNOWN_WORDS = 1 << 19  # words whose ids a Python worker remembers
 LATIN_END = "ɐ"
 
 
