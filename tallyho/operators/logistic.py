@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import sys
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -191,7 +192,8 @@ def minimize_l2(loss: GradientPass, l2: float = 0.01, history: int = 10, max_ite
                 gtol: float = 1e-10):
     """Minimiser of J(b) = NLL / n + l2 ||b||^2 by L-BFGS with a backtracking
     line search. J is 2*l2-strongly convex, so ||b - b*|| <= ||grad J|| / (2 l2)
-    and the stop on the gradient norm bounds the error of every weight."""
+    and the stop on the gradient norm bounds the error of every weight. Warns if
+    that bound is still above 1e-6 when no step helps or the steps run out."""
 
     def fg(b):
         nll, grad = loss(b)
@@ -226,6 +228,8 @@ def minimize_l2(loss: GradientPass, l2: float = 0.01, history: int = 10, max_ite
             if fn <= f + 1e-4 * t * slope or t < 1e-12:
                 break
             t *= 0.5
+        if fn > f:  # no step lowers the cost any more
+            break
         s, y = xn - x, gn - g
         if float(y @ s) > 1e-16:
             s_hist.append(s)
@@ -234,6 +238,9 @@ def minimize_l2(loss: GradientPass, l2: float = 0.01, history: int = 10, max_ite
                 s_hist.pop(0)
                 y_hist.pop(0)
         x, f, g = xn, fn, gn
+    error = float(np.linalg.norm(g)) / (2.0 * l2)
+    if error > 1e-6:
+        warnings.warn(f"the fit has not converged: its weights may be off by {error:.1e}", RuntimeWarning, stacklevel=2)
     return x
 
 

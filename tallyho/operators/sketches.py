@@ -5,32 +5,39 @@ a fraction f of all tokens holds at least f of the tokens of some partition,
 so each task proposes only its locally frequent words (at most 1/f of them),
 and a second pass counts just those candidates exactly.
 
-Approximate neighbours use random-hyperplane hashing (SimHash) of the TF-IDF
-vectors: documents and queries agreeing on every bit of some band of the
-signature become candidates, and only candidates are scored exactly.
+Approximate neighbours come from champion lists: only documents in which one of
+a query's heaviest words weighs most are scored, exactly.
 """
 
 from __future__ import annotations
 
 import sys
-import numpy as np
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.session import ship_with_tasks
-
-from tallyho.operators.neighbors import _broadcast_if_small, dot_scores, ranking_score
+from tallyho.operators.neighbors import ranking_score
 from tallyho.operators.ranking import top_k_per_group
+from tallyho.session import output_dir, ship_with_tasks
+from tallyho.sources.sinks import materialize
 
 TOTAL_MARK = "\u0000total"  # candidate row that carries a partition's token total
 
 
 def _local_heavy_words(fraction: float):
+    """Each task's proposals, from a summary of bounded size.
+
+    Above ``held`` words, the count of the middle one is taken off all counts
+    and words without a rest are forgotten. Every such step takes that much
+    from half of ``held`` words, so ``lost`` stays below a tenth of
+    ``fraction`` of the task's tokens, and no frequent word goes missing."""
+    held = int(20 / fraction)
+
     def run(batches):
         counts: dict[str, int] = {}
-        total = 0
+        total = lost = 0
         for batch in batches:
             flat = pc.list_flatten(batch.column("tokens"))
             total += len(flat)
@@ -39,7 +46,11 @@ def _local_heavy_words(fraction: float):
             vc = pc.value_counts(flat)
             for word, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
                 counts[word] = counts.get(word, 0) + n
-        keep = [w for w, n in counts.items() if n >= fraction * total]
+            if len(counts) > held:
+                cut = sorted(counts.values(), reverse=True)[held // 2]
+                counts = {w: n - cut for w, n in counts.items() if n > cut}
+                lost += cut
+        keep = [w for w, n in counts.items() if n + lost >= fraction * total]
         words = keep + [TOTAL_MARK]
         ns = [counts[w] for w in keep] + [total]
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(ns, pa.int64())],
@@ -52,57 +63,49 @@ def heavy_words(token_rows: DataFrame, fraction: float = 0.001, limit: int = 100
     """Words holding at least ``fraction`` of all tokens, most frequent first
     (at most ``limit``), with exact counts as ``count_estimate``.
 
-    ``token_rows`` has a ``tokens`` array column. Memory per task is bounded
-    by its own partition; the candidate set by 1/fraction per partition."""
+    ``token_rows`` has a ``tokens`` array column. A task remembers at most
+    20 / ``fraction`` words between batches and proposes little more than
+    1 / ``fraction`` of them."""
+    spark = token_rows.sparkSession
     proposals = token_rows.select("tokens").mapInArrow(_local_heavy_words(fraction), "word string, local bigint")
-    proposals = proposals.persist()
+    proposals = materialize(spark, proposals, output_dir(spark, "heavy-words"))
     total = proposals.filter(F.col("word") == TOTAL_MARK).agg(F.sum("local")).first()[0] or 0
     candidates = proposals.filter(F.col("word") != TOTAL_MARK).select("word").distinct()
     occ = token_rows.select(F.explode("tokens").alias("word"))
-    exact = occ.join(_broadcast_if_small(candidates), "word", "left_semi").groupBy("word").agg(
-        F.count(F.lit(1)).alias("count_estimate")
-    )
-    proposals.unpersist()
+    exact = occ.join(candidates, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("count_estimate"))
     frequent = exact.filter(F.col("count_estimate") >= F.lit(fraction * total))
     return frequent.orderBy(F.desc("count_estimate"), F.asc("word")).limit(limit)
 
 
-def _hyperplane_sign(pos, j: int):
-    return F.when(F.xxhash64(pos, F.lit(j)) % 2 == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-
-
-def simhash_bands(vectors: DataFrame, key: str, bands: int = 16, rows: int = 4) -> DataFrame:
-    """``key, band, bucket``: the signature of each vector, ``bands * rows``
-    random-hyperplane bits, cut into bands. One aggregation computes every
-    projection, so no entry is copied per bit."""
-    bits = bands * rows
-    proj = vectors.groupBy(key).agg(
-        *[F.sum(F.col("weight") * _hyperplane_sign(F.col("pos"), j)).alias(f"_p{j}") for j in range(bits)]
-    )
-    buckets = [
-        sum((F.when(F.col(f"_p{b * rows + i}") >= 0, F.lit(1 << i)).otherwise(F.lit(0)) for i in range(rows)),
-            F.lit(0))
-        for b in range(bands)
-    ]
-    arr = F.array(*[F.struct(F.lit(b).alias("band"), buckets[b].alias("bucket")) for b in range(bands)])
-    return proj.select(key, F.explode(arr).alias("_b")).select(key, "_b.band", "_b.bucket")
+def champion_candidates(vectors: DataFrame, queries: DataFrame, words: int, champions: int) -> DataFrame:
+    """``query_id, doc_id``: for each of a query's ``words`` heaviest words, the
+    ``champions`` documents in which the word weighs most. A query has at most
+    ``words * champions`` candidates, however large the index is."""
+    heaviest = top_k_per_group(queries, words, ["query_id"], [F.desc("weight"), F.asc("pos")]).select("query_id", "pos")
+    asked = vectors.join(heaviest.select("pos").distinct(), "pos", "left_semi")
+    lists = top_k_per_group(asked, champions, ["pos"], [F.desc("weight"), F.asc("doc_id")]).select("pos", "doc_id")
+    return heaviest.join(lists, "pos").select("query_id", "doc_id").distinct()
 
 
 def approx_knn_neighbors(vectors: DataFrame, links: DataFrame, queries: DataFrame, k: int = 10,
-                         bands: int = 16, rows: int = 4) -> DataFrame:
-    """Per query, the k best (document, category) link rows among LSH
+                         words: int = 16, champions: int = 20) -> DataFrame:
+    """Per query, the k best (document, category) link rows among its champion
     candidates, ranked as the exact search ranks them."""
-    linked = links.select("doc_id").distinct()
-    index_vectors = vectors.join(linked, "doc_id", "left_semi")
-    doc_bands = simhash_bands(index_vectors, "doc_id", bands, rows)
-    q_bands = _broadcast_if_small(simhash_bands(queries, "query_id", bands, rows))
-    candidates = doc_bands.join(q_bands, ["band", "bucket"]).select("query_id", "doc_id").distinct()
-    scores = dot_scores(index_vectors.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi"), queries)
-    scores = scores.join(candidates, ["query_id", "doc_id"], "left_semi")
-    best_docs = top_k_per_group(scores, k, ["query_id"], [F.desc(ranking_score(F.col("score"))), F.asc("doc_id")])
-    rows_ = _broadcast_if_small(best_docs.drop("rank")).join(links.select("doc_id", "category"), "doc_id")
-    order = [F.desc(ranking_score(F.col("score"))), F.asc("doc_id"), F.asc("category")]
-    return top_k_per_group(rows_, k, ["query_id"], order).select("query_id", "rank", "doc_id", "category", "score")
+    index_vectors = vectors.join(links.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = champion_candidates(index_vectors, queries, words, champions)
+    wanted = queries.select("query_id", "pos", F.col("weight").alias("_qw"))
+    scores = (
+        index_vectors.join(candidates, "doc_id")
+        .join(wanted, ["query_id", "pos"])
+        .groupBy("query_id", "doc_id")
+        .agg(F.sum(F.col("weight") * F.col("_qw")).alias("score"))
+    )
+    order = [F.desc(ranking_score(F.col("score"))), F.asc("doc_id")]
+    best_docs = top_k_per_group(scores, k, ["query_id"], order).drop("rank")
+    rows = best_docs.join(links.select("doc_id", "category"), "doc_id")
+    return top_k_per_group(rows, k, ["query_id"], [*order, F.asc("category")]).select(
+        "query_id", "rank", "doc_id", "category", "score"
+    )
 
 
 ship_with_tasks(sys.modules[__name__])

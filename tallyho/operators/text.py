@@ -167,7 +167,6 @@ class TextIndex:
     tf: DataFrame          # doc_id, pos, tf
     idf: DataFrame | None  # pos, df, idf
     vectors: DataFrame | None  # doc_id, pos, weight
-    n_lines: int
     rule: TokenRule
 
 
@@ -187,10 +186,16 @@ def fit_index(spark: SparkSession, parsed: DataFrame, n_lines: int, folder: str,
     bag, vocab = fit_vocabulary(spark, parsed, folder, size, rule)
     tf = materialize(spark, term_frequency(term_counts(bag, vocab)), f"{folder}/tf")
     if not with_idf:
-        return TextIndex(vocab, tf, None, None, n_lines, rule)
+        return TextIndex(vocab, tf, None, None, rule)
     idf = materialize(spark, inverse_document_frequency(tf, n_lines), f"{folder}/idf")
     vectors = materialize(spark, tf_idf(tf, idf), f"{folder}/vectors")
-    return TextIndex(vocab, tf, idf, vectors, n_lines, rule)
+    return TextIndex(vocab, tf, idf, vectors, rule)
+
+
+def read_index(spark: SparkSession, folder: str, rule: TokenRule = keep_all) -> TextIndex:
+    """The index that ``fit_index`` wrote under ``folder``."""
+    tables = (spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "tf", "idf", "vectors"))
+    return TextIndex(*tables, rule)
 
 
 def vectorize(parsed: DataFrame, vocab: DataFrame, key: str = "doc_id", text: str = "text",

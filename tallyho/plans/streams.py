@@ -19,6 +19,7 @@ from tallyho.plans.classifier import train_l2
 from tallyho.plans.text import fit_page_index
 from tallyho.session import output_dir
 from tallyho.sources.links import parse_links
+from tallyho.sources.sinks import is_written, materialize
 from tallyho.sources.tables import Tables, read_table
 from tallyho.sources.tagged import parse_tagged_lines
 from tallyho.streaming.io import (
@@ -125,18 +126,20 @@ def stream_word_counts(spark: SparkSession, tables: Tables, out: str | None = No
 
 
 def stream_knn_queries(spark: SparkSession, tables: Tables, out: str | None = None, k: int = 10) -> DataFrame:
-    """The index (vectors and links) is fitted and written once; each
+    """The index (vectors and links) is fitted and written once, and read again
+    when the stream is restarted with the same ``out``; each
     micro-batch of queries is answered against it and written to its own
     batch folder, so a replayed batch answers its queries only once."""
     folder = output_dir(spark, "stream_knn_queries", out)
-    index = fit_page_index(spark, tables, folder + "/index")
-    links = parse_links(read_table(spark, tables, "category_lines"))
-    links = links.select("doc_id", "category")
-    links.write.mode("overwrite").parquet(folder + "/index/links")
+    if not is_written(spark, folder + "/index/links"):  # the last table of the index
+        fit_page_index(spark, tables, folder + "/index")
+        links = parse_links(read_table(spark, tables, "category_lines")).select("doc_id", "category")
+        links.write.mode("overwrite").parquet(folder + "/index/links")
+    index = X.read_index(spark, folder + "/index")
     links = spark.read.parquet(folder + "/index/links")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        qv = X.query_vectors(batch, index)
+        qv = materialize(spark, X.query_vectors(batch, index), f"{folder}/queries/batch={batch_id}")
         votes = N.knn_votes(N.knn_neighbors(index.vectors, links, qv, k))
         votes.write.mode("overwrite").parquet(f"{folder}/answers/batch={batch_id}")
 
@@ -147,13 +150,14 @@ def stream_knn_queries(spark: SparkSession, tables: Tables, out: str | None = No
 
 def stream_classify_documents(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
     """Test lines are scored as they stream in by the L2 model trained once
-    beforehand. State per document holds the sum of its tokens' weights and
+    beforehand; a restart with the same ``out`` goes on with that model. State per document holds the sum of its tokens' weights and
     its in-vocabulary token count, so a later line with the same id updates
     the document exactly as pooling it in batch would."""
     folder = output_dir(spark, "stream_classify_documents", out)
-    fitted = train_l2(spark, tables, "stream_classify_documents", folder + "/model")
-    weights = fitted.model.join(fitted.training.vocabulary.select("word", "pos"), ["pos", "word"])
-    weights = F.broadcast(weights.select("word", "coef"))
+    saved = folder + "/weights"
+    if not is_written(spark, saved):
+        train_l2(spark, tables, "stream_classify_documents", folder + "/model").model.write.mode("overwrite").parquet(saved)
+    weights = F.broadcast(spark.read.parquet(saved).select("word", "coef"))  # one row per vocabulary word
     docs = parse_tagged_lines(stream_table(spark, tables, "test_lines"))
     occ = X.occurrences(docs).join(weights, "word")
     sums = occ.groupBy("doc_id").agg(F.sum("coef").alias("_s"), F.count(F.lit(1)).alias("_m"))

@@ -16,6 +16,12 @@ def write_text_pairs(df: DataFrame, key: str, value: str, path: str) -> None:
     df.select(pair_line(F.col(key), F.col(value)).alias("value")).write.mode("overwrite").text(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table whose write was completed."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: the result is computed once,
     survives the loss of executors, and later steps do not recompute it."""

@@ -88,3 +88,18 @@ def test_late_days_do_not_depend_on_the_time_zone(spark, sf001, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r[:2] + r[4:5] for r in got] == [r[:2] + r[4:5] for r in want] and want
+
+
+def test_restarted_streams_keep_their_index_and_model(spark, sf001, tmp_path):
+    for job, key, fitted in (
+        (streams.stream_knn_queries, ["query_id", "category"], "index/vectors"),
+        (streams.stream_classify_documents, ["doc_id"], "weights"),
+    ):
+        out = tmp_path / job.__name__
+        first = job(spark, sf001, out=str(out))
+        files = sorted(p.name for p in (out / fitted).iterdir())
+        rows = first.collect()
+        again = job(spark, sf001, out=str(out))
+        assert sorted(p.name for p in (out / fitted).iterdir()) == files and rows
+        ok, why = rows_match(again.collect(), [tuple(r) for r in rows], again.columns, key)
+        assert ok, why

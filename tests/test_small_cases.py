@@ -162,7 +162,7 @@ def test_small_corpus_search(spark, corpus, monkeypatch):
         assert votes == {(1, c): v for c, v in want.items()}
     scores = {r.doc_id: r.score for r in N.query_document_scores(index.vectors, qv).collect()}
     assert scores == pytest.approx({"AU1": 0.0, "2": 0.419794, "3": 0.839589}, abs=1e-6)
-    cos = {r.doc_id: r.cosine for r in N.cosine_document_search(index.vectors, qv, 10).collect()}
+    cos = {r.doc_id: r.cosine for r in N.cosine_document_search(index.vectors, N.norms(index.vectors, "doc_id"), qv, 10).collect()}
     assert cos == pytest.approx({"3": 1.0, "2": 0.707107, "AU1": 0.0}, abs=1e-6)
 
 

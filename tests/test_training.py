@@ -171,3 +171,52 @@ def test_top_share_cuts_flag_the_top(spark):
     flagged = {r.level: r.tp + r.fp for r in report}
     assert flagged == pytest.approx({0.01: 10, 0.1: 100, 0.5: 500}, abs=2)
     assert all(r.rule == "top_share" for r in report)
+
+
+def _descended(X, y, rate, steps, mean):
+    b = np.zeros(X.shape[1])
+    for _ in range(steps):
+        b = b - rate * (X.T @ (1 / (1 + np.exp(-X @ b)) - y)) / (len(y) if mean else 1)
+    return b
+
+
+def _weights(model):
+    return np.array([r.coef for r in model.orderBy("pos").collect()])
+
+
+def test_plain_and_intercept_fits_match_dense(spark, sf001, training):
+    X, y = _dense_points(training)
+    plain = classifier.fit_logistic_plain(spark, sf001, max_iter=4, tol=0.0)
+    assert _weights(plain) == pytest.approx(_descended(X, y, 0.001, 4, False), rel=1e-8, abs=1e-14)
+    model = classifier.fit_logistic_intercept(spark, sf001, max_iter=4, tol=0.0)
+    want = _descended(np.c_[X, np.ones(len(y))], y, 0.8, 4, True)
+    assert _weights(model) == pytest.approx(want, rel=1e-8, abs=1e-14)
+    assert [r.pos for r in model.filter("word IS NULL").collect()] == [training.size]
+
+
+def test_l2_evaluation_matches_dense(spark, sf001, training, tmp_path):
+    X, y = _dense_points(training)
+    b, rate = np.full(training.size, 0.01), 1e-4
+    for _ in range(200):
+        step = rate * (X.T @ (1 / (1 + np.exp(-X @ b)) - y) / len(y) + 0.02 * b)
+        b, rate = b - step, rate * 1.05
+        if np.linalg.norm(step) < 1e-5:
+            break
+    scores = {}
+    for r in classifier.held_out(spark, sf001, training).collect():
+        scores[r.doc_id] = scores.get(r.doc_id, 0.0) + r.tf * b[r.pos]
+    called = {d for d, s in scores.items() if s > 0}
+    cases = {d for d in scores if d.startswith("AU")}
+    got = classifier.evaluate_logistic_l2(spark, sf001, out=str(tmp_path / "l2")).first()
+    assert (got.tp, got.fp, got.fn) == (len(called & cases), len(called - cases), len(cases - called))
+    samples = classifier.false_positive_samples(spark, sf001).orderBy("rank").collect()
+    assert [r.doc_id for r in samples] == sorted(called - cases, reverse=True)[:3] and all(r.text for r in samples)
+    best = classifier.top_coefficient_words(spark, sf001).orderBy("rank").collect()
+    assert [r.coef for r in best] == pytest.approx(sorted(b, reverse=True)[:5], rel=1e-9)
+
+
+def test_unfinished_optimum_is_reported(spark, training):
+    loss = classifier._loss(spark, training)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        G.minimize_l2(loss, 0.01, max_iter=1)
+    loss.release()
