@@ -20,94 +20,29 @@ def tokens(text: Column) -> Column:
 
 # Porter (1980), steps 1a, 1b and 1c, for lower-case ASCII words.
 #
-# A letter is a consonant (C) unless it is a, e, i, o, u, or a y that follows a
-# consonant; those are vowels (V). The measure m of a stem is the number of VC
-# runs in its C/V form [C](VC)^m[V]. Because a letter's class depends only on
-# the letters before it, the C/V form of a stem is a prefix of the word's.
-
-
-def _cv_form(word: Column) -> Column:
-    marked = F.regexp_replace(word, "[aeiou]", "V")
-    marked = F.regexp_replace(marked, "(?<=[b-df-hj-np-tv-xz])y", "V")
-    return F.regexp_replace(marked, "[a-z]", "C")
-
-
-def _drop_last(s: Column, n: int) -> Column:
-    return s.substr(F.lit(1), F.greatest(F.length(s) - n, F.lit(0)))
-
-
-def _measure(cv: Column) -> Column:
-    collapsed = F.regexp_replace(F.regexp_replace(cv, "V+", "V"), "C+", "C")
-    return F.regexp_count(collapsed, F.lit("VC"))
-
-
-def porter_step1a(word: Column) -> Column:
-    """Plurals: sses -> ss, ies -> i, ss stays, s is removed."""
-    return (
-        F.when(word.endswith("sses"), _drop_last(word, 2))
-        .when(word.endswith("ies"), _drop_last(word, 2))
-        .when(word.endswith("ss"), word)
-        .when(word.endswith("s"), _drop_last(word, 1))
-        .otherwise(word)
-    )
-
-
-def cv_form(word: Column) -> Column:
-    """The word's consonant/vowel form, e.g. 'toy' -> 'CVC', 'syzygy' -> 'CVCVCV'."""
-    return _cv_form(word)
-
-
-def porter_step1b(w: Column, cv: Column) -> Column:
-    """-eed -> -ee when m > 0; -ed and -ing removed when the stem has a vowel,
-    then at/bl/iz gain an e, a double consonant (not l, s, z) is undoubled,
-    and a short cvc stem (m = 1) gains an e. ``cv`` is ``cv_form(w)``."""
-
-    def stem_cv(n: int) -> Column:
-        return _drop_last(cv, n)
-
-    def tidy(n: int) -> Column:
-        stem = _drop_last(w, n)
-        scv = stem_cv(n)
-        doubled = stem.rlike(r"([a-z])\1$") & scv.endswith("CC") & ~stem.rlike("[lsz]$")
-        cvc = scv.endswith("CVC") & ~stem.rlike("[wxy]$")
-        return (
-            F.when(stem.endswith("at") | stem.endswith("bl") | stem.endswith("iz"), F.concat(stem, F.lit("e")))
-            .when(doubled, _drop_last(stem, 1))
-            .when((_measure(scv) == 1) & cvc, F.concat(stem, F.lit("e")))
-            .otherwise(stem)
-        )
-
-    return (
-        F.when(w.endswith("eed"), F.when(_measure(stem_cv(3)) > 0, _drop_last(w, 1)).otherwise(w))
-        .when(w.endswith("ed") & stem_cv(2).contains("V"), tidy(2))
-        .when(w.endswith("ing") & stem_cv(3).contains("V"), tidy(3))
-        .otherwise(w)
-    )
-
-
-def porter_step1c(w: Column, cv: Column, original: Column) -> Column:
-    """A final y becomes i when the stem before it has a vowel. ``cv`` is the
-    C/V form of the word before step 1b, of which ``w`` is then a prefix.
-    A word that would vanish (``s``) stays as it was (``original``)."""
-    y_cv = cv.substr(F.lit(1), F.greatest(F.length(w) - 1, F.lit(0)))
-    stemmed = F.when(w.endswith("y") & y_cv.contains("V"), F.concat(_drop_last(w, 1), F.lit("i"))).otherwise(w)
-    return F.when(stemmed == "", original).otherwise(stemmed)
+# A vowel is a, e, i, o, u, or a y after a consonant; every other letter is a
+# consonant. "+" marks the place of a removed -ed or -ing until it is tidied up.
+VOWEL = "(?:[aeiou]|(?<=[b-df-hj-np-tv-xz])y)"
+CONSONANT = "(?:[b-df-hj-np-tv-xz]|(?<![b-df-hj-np-tv-xz])y)"
+PORTER_STEP1 = [
+    # 1a: plurals
+    ("(ss|i)es$", "$1"),
+    ("(?<=[a-rt-z])s$", ""),
+    # 1b: -eed after a vowel and a consonant; -ed and -ing after a vowel
+    (f"^({CONSONANT}*{VOWEL}+{CONSONANT}.*ee)d$", "$1"),
+    (f"^(?!.*eed$)(.*{VOWEL}.*)(?:ed|ing)$", "$1+"),
+    (r"(at|bl|iz)\+$", "$1e"),
+    (r"([b-df-hjkmnp-rtvwx])\1\+$", "$1"),
+    (rf"^({CONSONANT}+{VOWEL}(?![wxy]){CONSONANT})\+$", "$1e"),
+    (r"\+$", ""),
+    # 1c: a final y after a vowel
+    (f"^(.*{VOWEL}.*)y$", "$1i"),
+]
 
 
 def porter_step1(word: Column) -> Column:
-    """Porter steps 1a, 1b and 1c as one expression (game, gaming, gamed and
-    games all give game). For large inputs prefer ``stem_column``, which
-    computes the intermediate forms once."""
-    w = porter_step1a(word)
-    cv = _cv_form(w)
-    return porter_step1c(porter_step1b(w, cv), cv, word)
-
-
-def stem_column(df, source: str, target: str):
-    """``df`` with ``target`` = Porter step-1 stem of ``source``, built in
-    stages so each intermediate form is computed once per row."""
-    staged = df.withColumn("_s1a", porter_step1a(F.col(source)))
-    staged = staged.withColumn("_scv", _cv_form(F.col("_s1a")))
-    staged = staged.withColumn("_s1b", porter_step1b(F.col("_s1a"), F.col("_scv")))
-    staged = staged.withColumn(target, porter_step1c(F.col("_s1b"), F.col("_scv"), F.col(source)))
-    return staged.drop("_s1a", "_scv", "_s1b")
+    """Porter steps 1a, 1b and 1c: game, gaming, gamed and games all give game.
+    The word ``s``, which would vanish, stays."""
+    for ending, stem in PORTER_STEP1:
+        word = F.regexp_replace(word, ending, stem)
+    return word

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyho.functions.text import stem_column, tokens
+from tallyho.functions.text import porter_step1, tokens
 from tallyho.operators.ranking import top_k
 from tallyho.sources.sinks import materialize
 
@@ -45,7 +45,7 @@ def drop_words(stop_words: DataFrame) -> TokenRule:
 
 def stem_words(occurrences: DataFrame) -> DataFrame:
     """Replace every token by its Porter step-1 stem."""
-    return stem_column(occurrences, "word", "word")
+    return occurrences.withColumn("word", porter_step1(F.col("word")))
 
 
 def tokenize(parsed: DataFrame, text: str = "text") -> DataFrame:

@@ -1,50 +1,57 @@
-"""Versioned tables merged delivery file by delivery file.
+"""Tables partitioned by day, merged delivery file by delivery file.
 
-Each merge writes a complete new version (``<table>/data/v=N``) and then the
-names of the files it merged (``<table>/files/v=N``). A version counts only
-once its file list is complete (each row says how long the list is), so a
-merge interrupted at any point is simply redone on restart: nothing is lost, and no file is merged twice.
+Each merge rewrites only the days that its files touch, as a new version of
+those days (``<table>/data/v=N/day=...``), and then notes the files it merged
+(``<table>/files/v=N``). A version counts only once its file list is complete
+(each row says how long the list is), so a merge interrupted at any point is
+simply redone on restart: nothing is lost, and no file is merged twice.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.sources.sinks import materialize
+
+FILES = "file string, files long, days array<date>"
+
+
+class DailyTable:
+    """A table with a date column ``day``; every day has a latest version."""
 
-class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _manifest(self) -> DataFrame | None:
+    def state(self) -> tuple[int, set[str], dict[date, int]]:
+        """Latest committed version, every file merged up to it, and each day's version."""
         try:
-            return self.spark.read.parquet(f"{self.path}/files")
+            rows = self.spark.read.schema(f"{FILES}, v int").parquet(f"{self.path}/files").collect()
         except AnalysisException:
-            return None
-
-    def state(self) -> tuple[int, set[str]]:
-        """Latest committed version and every file merged up to it."""
-        manifest = self._manifest()
-        if manifest is None:
-            return 0, set()
-        rows = manifest.select("v", "file", "files").collect()
+            return 0, set(), {}
         found = Counter(r.v for r in rows)
-        whole = [r for r in rows if found[r.v] == r.files]
-        return max((r.v for r in whole), default=0), {r.file for r in whole}
-
-    def read(self, version: int) -> DataFrame | None:
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/data/v={version}")
-
-    def commit(self, version: int, data: DataFrame, files: list[str]) -> None:
-        data.write.mode("overwrite").parquet(f"{self.path}/data/v={version}")
-        names = self.spark.createDataFrame([(f, len(files)) for f in files], "file string, files long")
+        whole = sorted((r for r in rows if found[r.v] == r.files), key=lambda r: r.v)
+        return max((r.v for r in whole), default=0), {r.file for r in whole}, {d: r.v for r in whole for d in r.days}
+
+    def read(self, versions: dict[date, int], schema) -> DataFrame:
+        """The rows of the given days; other days' files are not opened."""
+        folders = [f"{self.path}/data/v={v}/day={day}" for day, v in sorted(versions.items())]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
+        return rows.select(*schema.names)
+
+    def commit(self, version: int, rows: DataFrame, files: list[str], days: list[date]) -> None:
+        rows.repartition("day", F.pmod(F.hash(*rows.columns), F.lit(8))).write.mode("overwrite").partitionBy("day").parquet(
+            f"{self.path}/data/v={version}"
+        )
+        names = self.spark.createDataFrame([(f, len(files), days) for f in files], FILES)
         names.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/files/v={version}")
 
 
@@ -56,27 +63,30 @@ def delivery_files(lines: DataFrame) -> list[str]:
 
 
 def merge_deliveries(
-    table: VersionedTable,
+    table: DailyTable,
     lines: DataFrame,
     batches: list[list[str]],
     rows_of: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Merge delivery files batch by batch into ``table`` and return the final
-    version. ``rows_of`` turns raw lines into the rows to merge; ``merge``
-    combines the current version (or None) with those rows. Files already
-    merged are skipped, so rerunning after a stop resumes where it ended."""
-    version, done = table.state()
+    table. ``rows_of`` turns raw lines into rows with a ``day``; ``merge``
+    combines the rows that share a key. Files already merged are skipped, so
+    rerunning after a stop resumes where it ended."""
+    version, done, days = table.state()
+    schema = rows_of(lines).schema
     for batch in batches:
         todo = [f for f in batch if f not in done]
         if not todo:
             continue
-        new_rows = rows_of(lines.filter(F.col("file").isin(todo)))
-        merged = merge(table.read(version), new_rows)
-        table.commit(version + 1, merged, todo)
         version += 1
+        new_rows = materialize(table.spark, rows_of(lines.filter(F.col("file").isin(todo))), f"{table.path}/new/v={version}")
+        touched = [r.day for r in new_rows.select("day").distinct().collect()]
+        current = table.read({d: days[d] for d in touched if d in days}, schema)
+        table.commit(version, merge(current.unionByName(new_rows)), todo, touched)
+        days.update(dict.fromkeys(touched, version))
         done.update(todo)
-    return table.read(version)
+    return table.read(days, schema)
 
 
 def split_batches(files: list[str], batches: int) -> list[list[str]]:
@@ -84,13 +94,12 @@ def split_batches(files: list[str], batches: int) -> list[list[str]]:
     return [files[i : i + size] for i in range(0, len(files), size)]
 
 
-def keep_latest(key: list[str], order: str) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+def keep_latest(key: list[str], order: str) -> Callable[[DataFrame], DataFrame]:
     """Merge rule: one row per key, the one with the largest ``order``.
     ``max`` over a struct led by ``order`` is a partial aggregate, so a hot
     key is reduced on the map side."""
 
-    def merge(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-        rows = new_rows if current is None else current.unionByName(new_rows)
+    def merge(rows: DataFrame) -> DataFrame:
         value_cols = [c for c in rows.columns if c not in key and c != order]
         best = rows.groupBy(*key).agg(F.max(F.struct(order, *value_cols)).alias("_best"))
         return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in [order, *value_cols]])
@@ -98,17 +107,6 @@ def keep_latest(key: list[str], order: str) -> Callable[[DataFrame | None, DataF
     return merge
 
 
-def add_sums(key: list[str], measures: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge rule for additive measures: rows of keys the new rows touch are
-    summed with them; every other row is carried over unchanged."""
-
-    def merge(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-        if current is None:
-            return new_rows
-        touched = new_rows.select(*key).distinct()
-        untouched = current.join(touched, key, "left_anti")
-        affected = current.join(touched, key, "left_semi").unionByName(new_rows)
-        updated = affected.groupBy(*key).agg(*[F.sum(m).alias(m) for m in measures])
-        return untouched.unionByName(updated.select(*current.columns))
-
-    return merge
+def add_sums(key: list[str], measures: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge rule for additive measures: rows with the same key are summed."""
+    return lambda rows: rows.groupBy(*key).agg(*[F.sum(m).alias(m) for m in measures])

@@ -3,10 +3,13 @@ driver-day features."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyho.operators import linear as L
 from tallyho.operators import trips as T
+from tallyho.session import output_dir
+from tallyho.sources.sinks import materialize
 from tallyho.sources.tables import Tables, read_table
 
 DAY_FEATURES = ["hours", "miles", "rides", "tolls", "night_rides"]
@@ -68,3 +71,31 @@ def fit_daily_total_least_squares(spark: SparkSession, tables: Tables) -> DataFr
     days.unpersist()
     weights = [None] * len(DAY_FEATURES) if w is None else [float(v) for v in w]
     return spark.createDataFrame([(m.n, *weights, cost)], f"n bigint, {WEIGHT_COLUMNS}, cost double")
+
+
+def backtest_daily_total(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Errors of the daily-total regressions on the last fifth of the days, after
+    training on all earlier days, beside those of always predicting the mean."""
+    days = T.driver_day_features(T.clean_trips(read_table(spark, tables, "trip_lines")))
+    days = materialize(spark, days, output_dir(spark, "backtest_daily_total"))
+    dates = [r.day for r in days.select("day").distinct().orderBy("day").collect()]  # calendar days: few
+    is_test = F.col("day").isin(dates[len(dates) - len(dates) // 5 :])
+    train = days.filter(~is_test)
+    m = L.moments(train, "total", DAY_FEATURES)
+    descent = L.descend_before_step(m, start=0.1, rate=1.2e-9, max_iter=400, tol=0.01)[-1][3:] if m.n else None
+    mean = train.agg(F.avg("total")).first()[0]
+
+    def linear(weights) -> Column:
+        if weights is None:
+            return F.lit(None).cast("double")
+        return sum(F.col(c) * F.lit(float(w)) for c, w in zip(DAY_FEATURES, weights, strict=True))
+
+    guesses = {"least_squares": linear(L.least_squares(m)[0]), "descent": linear(descent), "mean": F.lit(mean).cast("double")}
+    misses = {name: F.col("total") - guess for name, guess in guesses.items()}
+    errors = days.filter(is_test).agg(
+        F.count("*").alias("n_test"),
+        *(F.sqrt(F.avg(miss * miss)).alias(f"{name}_rmse") for name, miss in misses.items()),
+        *(F.avg(F.abs(miss)).alias(f"{name}_mae") for name, miss in misses.items()),
+    )
+    rows = F.array(*(F.struct(F.lit(n).alias("model"), F.col(f"{n}_rmse").alias("rmse"), F.col(f"{n}_mae").alias("mae")) for n in misses))
+    return errors.select("n_test", F.inline(rows)).select("model", F.lit(m.n).cast("bigint").alias("n_train"), "n_test", "rmse", "mae")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.operators import shifts
 from tallyho.operators import trips as T
 from tallyho.session import output_dir
 from tallyho.sources.sinks import materialize, write_text_pairs
@@ -36,10 +37,10 @@ def trip_reject_report(spark: SparkSession, tables: Tables, out: str | None = No
     """Lines kept and rejected per delivery file by first broken rule; the
     rejected lines and their reason go to ``<out>/quarantine``."""
     folder = output_dir(spark, "trip_reject_report", out)
-    tagged = T.with_reject_reason(read_table(spark, tables, TRIPS))
-    tagged = materialize(spark, tagged.select("line_id", "file", "value", "reason"), folder + "/tagged")
-    tagged.filter(F.col("reason") != "kept").write.mode("overwrite").parquet(folder + "/quarantine")
-    return tagged.groupBy("file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    lines = read_table(spark, tables, TRIPS)
+    rejected = T.with_reject_reason(lines).filter(F.col("reason") != "kept")
+    rejected.select("line_id", "file", "value", "reason").write.mode("overwrite").parquet(folder + "/quarantine")
+    return T.reject_report(lines)
 
 
 def repeated_trip_lines(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -122,6 +123,17 @@ def driver_day_features(spark: SparkSession, tables: Tables) -> DataFrame:
     return T.driver_day_features(_trips(spark, tables))
 
 
+
+def driver_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every driver's work shifts (a break of over 8 hours ends one), with earnings per hour on shift."""
+    return shifts.driver_shifts(_trips(spark, tables))
+
+
+def pickup_hot_spots(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Where to wait for passengers: the five busiest map cells of every hour of the week."""
+    return shifts.pickup_hot_spots(read_table(spark, tables, TRIPS))
+
+
 LINE_TABLES = ["trip_lines", "page_lines", "category_lines", "train_lines", "test_lines"]
 
 

@@ -202,3 +202,41 @@ SELECT n,
         AS intercept
 FROM m
 """
+
+DRIVER_SHIFTS = CLEAN_TRIPS_CTE + """
+, used AS (
+    SELECT line_id, hack_license, pickup_datetime AS s, greatest(pickup_datetime, dropoff_datetime) AS e, total_amount
+    FROM trips WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND total_amount IS NOT NULL
+),
+flagged AS (
+    SELECT *, CASE WHEN s <= max(e) OVER (PARTITION BY hack_license ORDER BY s, line_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 8 HOUR THEN 0 ELSE 1 END AS opens
+    FROM used
+),
+numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY hack_license ORDER BY s, line_id ROWS UNBOUNDED PRECEDING) AS nth
+    FROM flagged
+)
+SELECT hack_license, min(s) AS shift_start, max(e) AS shift_end, count(*) AS trips,
+    sum(epoch(e) - epoch(s)) / 60.0 AS ride_minutes, sum(total_amount) AS paid,
+    sum(total_amount) / nullif((epoch(max(e)) - epoch(min(s))) / 3600.0, 0) AS per_hour
+FROM numbered GROUP BY hack_license, nth
+"""
+
+PICKUP_HOT_SPOTS = CLEAN_TRIPS_CTE + """
+, places AS (
+    SELECT pickup_datetime AS pickup, try_cast(trim(f[7]) AS DECIMAL(30, 20)) AS lon, try_cast(trim(f[8]) AS DECIMAL(30, 20)) AS lat
+    FROM trips
+),
+cells AS (
+    SELECT CAST(isodow(pickup) AS INTEGER) AS weekday, CAST(hour(pickup) AS INTEGER) AS hour,
+        CAST(floor(lon * 100) AS INTEGER) AS cell_lon, CAST(floor(lat * 100) AS INTEGER) AS cell_lat, count(*) AS pickups
+    FROM places
+    WHERE pickup IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND NOT (lon = 0 AND lat = 0)
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY weekday, hour ORDER BY pickups DESC, cell_lon, cell_lat) AS rank FROM cells
+)
+SELECT weekday, hour, rank, cell_lon, cell_lat, pickups FROM ranked WHERE rank <= 5
+"""

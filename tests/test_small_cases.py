@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyho.functions.parsing import NUMBER_PATTERN, is_numeric, strict_timestamp
-from tallyho.functions.text import porter_step1, stem_column, tokens
+from tallyho.functions.text import porter_step1, tokens
 from tallyho.operators import linear as L
 from tallyho.operators import logistic as G
 from tallyho.operators import text as X
@@ -122,11 +122,11 @@ def test_porter_step1(spark):
              "plastered": "plaster", "motoring": "motor", "sing": "sing", "conflated": "conflate",
              "troubled": "trouble", "sized": "size", "hopping": "hop", "falling": "fall", "fizzed": "fizz",
              "filing": "file", "happy": "happi", "sky": "sky", "game": "game", "gaming": "game",
-             "gamed": "game", "games": "game", "is": "i", "as": "a", "s": "s", "by": "by"}
+             "gamed": "game", "games": "game", "is": "i", "as": "a", "s": "s", "by": "by",
+             "bleed": "bleed", "syzygy": "syzygi", "ties": "ti", "hissing": "hiss", "iyyed": "iyi"}
     df = spark.createDataFrame([(k,) for k in cases], "w string")
-    one = {r.w: r.s for r in df.select("w", porter_step1(F.col("w")).alias("s")).collect()}
-    staged = {r.w: r.s for r in stem_column(df, "w", "s").collect()}
-    assert one == cases and staged == cases
+    stems = {r.w: r.s for r in df.select("w", porter_step1(F.col("w")).alias("s")).collect()}
+    assert stems == cases
 
 
 @pytest.fixture()
