@@ -1,7 +1,7 @@
-"""Tables partitioned by day, merged delivery file by delivery file.
+"""Tables partitioned by month, merged delivery file by delivery file.
 
-Each merge rewrites only the days that its files touch, as a new version of
-those days (``<table>/data/v=N/day=...``), and then notes the files it merged
+Each merge rewrites only the months that its files touch, as a new version of
+those months (``<table>/data/v=N/month=...``), and then notes the files it merged
 (``<table>/files/v=N``). A version counts only once its file list is complete
 (each row says how long the list is), so a merge interrupted at any point is
 simply redone on restart: nothing is lost, and no file is merged twice.
@@ -19,39 +19,39 @@ from pyspark.sql import functions as F
 
 from tallyho.sources.sinks import materialize
 
-FILES = "file string, files long, days array<date>"
+FILES = "file string, files long, months array<date>"
 
 
-class DailyTable:
-    """A table with a date column ``day``; every day has a latest version."""
+class MonthlyTable:
+    """A table with a date column ``day``; every month has a latest version."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def state(self) -> tuple[int, set[str], dict[date, int]]:
-        """Latest committed version, every file merged up to it, and each day's version."""
+        """Latest committed version, every file merged up to it, and each month's version."""
         try:
             rows = self.spark.read.schema(f"{FILES}, v int").parquet(f"{self.path}/files").collect()
         except AnalysisException:
             return 0, set(), {}
         found = Counter(r.v for r in rows)
         whole = sorted((r for r in rows if found[r.v] == r.files), key=lambda r: r.v)
-        return max((r.v for r in whole), default=0), {r.file for r in whole}, {d: r.v for r in whole for d in r.days}
+        return max((r.v for r in whole), default=0), {r.file for r in whole}, {m: r.v for r in whole for m in r.months}
 
     def read(self, versions: dict[date, int], schema) -> DataFrame:
-        """The rows of the given days; other days' files are not opened."""
-        folders = [f"{self.path}/data/v={v}/day={day}" for day, v in sorted(versions.items())]
+        """The rows of the given months; other months' files are not opened."""
+        folders = [f"{self.path}/data/v={v}/month={month}" for month, v in sorted(versions.items())]
         if not folders:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
         return rows.select(*schema.names)
 
-    def commit(self, version: int, rows: DataFrame, files: list[str], days: list[date]) -> None:
-        rows.repartition("day", F.pmod(F.hash(*rows.columns), F.lit(8))).write.mode("overwrite").partitionBy("day").parquet(
-            f"{self.path}/data/v={version}"
-        )
-        names = self.spark.createDataFrame([(f, len(files), days) for f in files], FILES)
+    def commit(self, version: int, rows: DataFrame, files: list[str], months: list[date]) -> None:
+        # One file a month, unless adaptive execution splits a large one.
+        by_month = rows.withColumn("month", F.trunc("day", "month")).hint("rebalance", "month")
+        by_month.write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/data/v={version}")
+        names = self.spark.createDataFrame([(f, len(files), months) for f in files], FILES)
         names.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/files/v={version}")
 
 
@@ -63,7 +63,7 @@ def delivery_files(lines: DataFrame) -> list[str]:
 
 
 def merge_deliveries(
-    table: DailyTable,
+    table: MonthlyTable,
     lines: DataFrame,
     batches: list[list[str]],
     rows_of: Callable[[DataFrame], DataFrame],
@@ -73,7 +73,7 @@ def merge_deliveries(
     table. ``rows_of`` turns raw lines into rows with a ``day``; ``merge``
     combines the rows that share a key. Files already merged are skipped, so
     rerunning after a stop resumes where it ended."""
-    version, done, days = table.state()
+    version, done, months = table.state()
     schema = rows_of(lines).schema
     for batch in batches:
         todo = [f for f in batch if f not in done]
@@ -81,12 +81,12 @@ def merge_deliveries(
             continue
         version += 1
         new_rows = materialize(table.spark, rows_of(lines.filter(F.col("file").isin(todo))), f"{table.path}/new/v={version}")
-        touched = [r.day for r in new_rows.select("day").distinct().collect()]
-        current = table.read({d: days[d] for d in touched if d in days}, schema)
+        touched = [r.month for r in new_rows.select(F.trunc("day", "month").alias("month")).distinct().collect()]
+        current = table.read({m: months[m] for m in touched if m in months}, schema)
         table.commit(version, merge(current.unionByName(new_rows)), todo, touched)
-        days.update(dict.fromkeys(touched, version))
+        months.update(dict.fromkeys(touched, version))
         done.update(todo)
-    return table.read(days, schema)
+    return table.read(months, schema)
 
 
 def split_batches(files: list[str], batches: int) -> list[list[str]]:

@@ -27,7 +27,7 @@ def upsert_clean_trips(spark: SparkSession, tables: Tables, out: str | None = No
     (larger line_id) replaces the trip it repeats. The table lives in
     ``<out>/table``; running again resumes after the last merged file."""
     lines = read_table(spark, tables, "trip_lines")
-    table = U.DailyTable(spark, output_dir(spark, "upsert_clean_trips", out) + "/table")
+    table = U.MonthlyTable(spark, output_dir(spark, "upsert_clean_trips", out) + "/table")
     files = U.delivery_files(lines)
     merged = U.merge_deliveries(table, lines, U.split_batches(files, batches), _clean_rows,
                                 U.keep_latest(TRIP_KEY, "line_id"))
@@ -38,9 +38,9 @@ def upsert_driver_day_features(spark: SparkSession, tables: Tables, out: str | N
                                batches: int = 4) -> DataFrame:
     """Driver-day sums kept current as files arrive: each merge sums the new
     files' partial driver-day totals into the days they touch (late trips
-    included) and leaves every other day as it is."""
+    included) and leaves months without new trips as they are."""
     lines = read_table(spark, tables, "trip_lines")
-    table = U.DailyTable(spark, output_dir(spark, "upsert_driver_day_features", out) + "/table")
+    table = U.MonthlyTable(spark, output_dir(spark, "upsert_driver_day_features", out) + "/table")
     files = U.delivery_files(lines)
     merged = U.merge_deliveries(
         table, lines, U.split_batches(files, batches),

@@ -68,7 +68,7 @@ def test_upsert_ignores_a_half_written_file_list(spark, sf001, tmp_path):
     rows = spark.read.parquet(str(listed)).collect()
     assert len(rows) > 1
     # A list that broke off after its first row, as a crash might leave it.
-    spark.createDataFrame(rows[:1], "file string, files long, days array<date>").coalesce(1).write.parquet(str(tmp_path / "cut"))
+    spark.createDataFrame(rows[:1], "file string, files long, months array<date>").coalesce(1).write.parquet(str(tmp_path / "cut"))
     shutil.copytree(tmp_path / "cut", listed, dirs_exist_ok=True)
     for part in listed.glob("*.parquet"):
         if not (tmp_path / "cut" / part.name).exists():
