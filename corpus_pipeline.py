@@ -24,14 +24,18 @@ CLEAR = 0.5  # least probability of the predicted language
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, the same whenever the stored table is
-    read; ids may be missing or repeated."""
-    return docs.withColumn("row_number_", F.monotonically_increasing_id())
+    """``docs`` with a stored number for each row; ids may be missing or repeated.
+
+    Numbers made while reading depend on how the files are split among the cores
+    at hand. They are written once, so that a search and the removal of what it
+    found mean the same rows.
+    """
+    return saved(docs.withColumn("row_number_", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` less the rows that ``rows`` numbers."""
-    return numbered(docs).join(rows.select("row_number_"), "row_number_", "left_anti").select(*docs.columns)
+    """Numbered ``docs`` less the rows that ``rows`` numbers, and without their numbers."""
+    return docs.join(rows.select("row_number_"), "row_number_", "left_anti").drop("row_number_")
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,19 +46,22 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The first document of every class of near duplicates."""
-    classes = simhash.near_duplicate_classes(numbered(docs), shingle=3, max_distance=2, key="row_number_")
+    docs = numbered(docs)
+    classes = simhash.near_duplicate_classes(docs, shingle=3, max_distance=2, key="row_number_")
     return without(docs, classes.filter("row_number_ <> component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without any benchmark passage of ten words or more."""
-    found = decontaminate.find_passages(numbered(docs), read_table(spark, tables, "benchmark"), key="row_number_")
+    docs = numbered(docs)
+    found = decontaminate.find_passages(docs, read_table(spark, tables, "benchmark"), key="row_number_")
     return without(docs, decontaminate.contamination(*found, key="row_number_").filter("contaminated"))
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in which no secret was found."""
-    found = secret_scan.find_secrets(numbered(docs), output_dir(spark, "secret-ledger"), key="row_number_")
+    docs = numbered(docs)
+    found = secret_scan.find_secrets(docs, output_dir(spark, "secret-ledger"), key="row_number_")
     return without(docs, found.filter("size(spans) > 0"))
 
 
