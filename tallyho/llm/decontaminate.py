@@ -88,10 +88,10 @@ def anchors(benchmark: DataFrame, docs: DataFrame, item: str, text: str, docs_te
 
 
 def build_index(docs: DataFrame, terms: DataFrame, key: str, text: str) -> DataFrame:
-    """Postings ``key, copy, n_words, pos, term, before, after`` of all anchor terms.
+    """Postings ``key, copy, n_words, whole, pos, term, before, after`` of all anchor terms.
 
-    ``copy`` tells apart different texts with the same key. Every document also
-    has a row for position 0, with a null term if that is no anchor.
+    ``copy`` tells apart different texts with the same key. Every document has
+    one row where ``whole`` is true, with a null term if that is no posting.
     """
     split = docs.select(F.col(key), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("copy"), words(F.col(text)).alias("words"))
     tokens = split.select(key, "copy", "words", F.posexplode("words").alias("pos", "word")).withColumn(
@@ -99,11 +99,11 @@ def build_index(docs: DataFrame, terms: DataFrame, key: str, text: str) -> DataF
     )
     postings = []
     for i, part in enumerate(passes(terms)):
-        held = tokens.join(part, F.col("word") == F.col("term"), "left")
-        postings.append(held.filter(F.col("term").isNotNull() | (F.lit(i == 0) & (F.col("pos") == 0))))
+        held = tokens.join(part, F.col("word") == F.col("term"), "left").withColumn("whole", F.lit(i == 0) & (F.col("pos") == 0))
+        postings.append(held.filter(F.col("term").isNotNull() | F.col("whole")))
     near = [F.transform(side, lower_ascii).alias(name) for side, name in zip(sides(F.col("words"), F.col("pos")), ("before", "after"), strict=True)]
     return saved(
-        union(postings).select(key, "copy", word_number(F.col("words")).alias("n_words"), "pos", "term", *near), "positional-index"
+        union(postings).select(key, "copy", word_number(F.col("words")).alias("n_words"), "whole", "pos", "term", *near), "positional-index"
     )
 
 
@@ -144,7 +144,7 @@ def find_passages(
         (F.col("pos") - F.when(phrase, F.col("left")).otherwise(F.size("before"))).alias("first"),
         (F.col("pos") + F.when(phrase, F.col("right")).otherwise(F.size("after"))).alias("last"),
     )
-    return index.filter("pos = 0").select(key, "copy", "n_words"), matches
+    return index.filter("whole").select(key, "copy", "n_words"), matches
 
 
 def contamination(documents: DataFrame, matches: DataFrame, key: str = "doc_id") -> DataFrame:
