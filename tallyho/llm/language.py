@@ -20,6 +20,7 @@ BUCKETS = 1 << 16
 LONGEST = 3  # n-grams of 1 to 3 characters
 PIECE = 1 << 18  # characters hashed at once, so that long texts need no more memory
 UNKNOWN = "und"
+HASHES = 1 << 48  # steps in which a share of the rows can be set
 
 
 @dataclass
@@ -74,15 +75,43 @@ def count_grams(texts: list[str]) -> np.ndarray:
     return counts
 
 
-def train(docs: DataFrame, max_documents: int = 100_000, text: str = "text", lang: str = "lang") -> LanguageModel:
+def even_share(sizes: list[int], most: int) -> float:
+    """How many documents a language may give if all together give ``most``;
+    what small languages leave over goes to the others."""
+    for i, size in enumerate(sorted(sizes)):
+        share = most / (len(sizes) - i)
+        if size > share:
+            return share
+        most -= size
+    return float("inf")
+
+
+def training_sample(docs: DataFrame, max_documents: int, text: str, lang: str, key: str) -> DataFrame:
+    """``text, lang`` of about ``max_documents`` labelled rows: small languages in
+    full, and even shares of the others.
+
+    Rows are chosen by a hash of key and text, so that copies of a text are
+    chosen one by one, and the same table always gives the same sample.
+    """
+    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key")).dropna(subset=["text", "lang"])
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    share = even_share(list(sizes.values()), max_documents)
+    limits = [F.lit(x) for name, size in sizes.items() if size > share for x in (name, int(share / size * HASHES))]
+    if limits:
+        place = F.pmod(F.xxhash64("key", "text"), F.lit(HASHES))
+        labelled = labelled.filter(place < F.coalesce(F.create_map(*limits)[F.col("lang")], F.lit(HASHES)))
+    return labelled.select("text", "lang")
+
+
+def train(
+    docs: DataFrame, max_documents: int = 100_000, text: str = "text", lang: str = "lang", key: str = "doc_id"
+) -> LanguageModel:
     """Learns from the rows of ``docs`` that have a text and a language.
 
-    At most about ``max_documents`` of them are used, chosen by a hash of the
-    text over the whole table: more do not improve so small a model.
+    At most about ``max_documents`` of them are used, from all languages: more
+    do not improve so small a model.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = training_sample(docs, max_documents, text, lang, key)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
