@@ -28,8 +28,9 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A word with a digit or an at sign.
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# A word with a digit or an at sign. Groups of digits with only blanks, brackets,
+# dots or hyphens between them are one identifier; a full stop ends it.
+IDENTIFIER = r"(?<!\S)[^\s0-9@]*+(?:[0-9]++(?:(?:(?!\. )[ ().-])++[0-9]++)*+|@)\S*+"
 BYTE = "0*([0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
 
@@ -87,9 +88,21 @@ def strict_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
         accepted = F.filter(kind, lambda m: F.exists(f"{kind}_spans", lambda s: s["start"] == m["start"]))
         return F.transform(accepted, lambda m: mention(m, F.lit(i)))
 
-    outside = F.filter(
-        "word", lambda m: ~F.exists("base", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-    )
+    def meets(m: Column) -> Column:
+        return F.exists("base", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+
+    def starts_free(m: Column) -> Column:
+        return m["match"].contains(" ") & ~F.exists("base", lambda s: (s["start"] <= m["start"]) & (m["start"] < s["end"]))
+
+    def groups_in_front(m: Column) -> Column:
+        """The groups of an identifier before the first strict match in it."""
+        first = F.array_min(F.transform(F.filter("base", lambda s: s["start"] > m["start"]), lambda s: s["start"]))
+        free = F.regexp_extract(F.left(m["match"], (first - m["start"]).cast("int")), r"^(.*\S)\s+\S*$", 1)
+        return F.struct(m["start"].alias("start"), (m["start"] + F.char_length(free)).alias("end"), free.alias("match"), m["before"].alias("before"))
+
+    spans = spans.withColumn("cut", F.filter("word", lambda m: meets(m) & starts_free(m)))
+    in_front = F.when(F.size("cut") > 0, F.filter(F.transform("cut", groups_in_front), lambda m: m["match"] != "")).otherwise(F.col("cut"))
+    outside = F.concat(F.filter("word", lambda m: ~meets(m)), in_front)
     others = F.transform(outside, lambda m: mention(m, F.lit(None)))
     mentions = F.filter(F.concat(*(seeds(i, kind) for i, kind in enumerate(KINDS)), others), lambda m: m["context"] != "")
     return saved(
