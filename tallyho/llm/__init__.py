@@ -9,6 +9,9 @@
 * ``url_filter``    – allow / block verdicts for URLs by path templates
 * ``topk``          – exact highest inner products (MaxScore)
 * ``scoring``       – language-model scores (byte contexts, word frequencies)
+* ``centroids``     – clusters of vectors (k-means with an incremental distance matrix)
+* ``spelling``      – words that differ by one letter, and their usual forms
+* ``toxicity``      – toxic texts, by compression with two dictionaries
 * ``warc``          – web archives: deterministic sharded writing, reading back
 
 ``jobs`` applies each of them to the standard tables. Functions that run in

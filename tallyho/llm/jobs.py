@@ -2,15 +2,19 @@
 
 Every job is ``job(spark, tables)`` with a folder of ``<name>.parquet`` tables:
 ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding).
+(page_id, url, html), ``embeddings`` (vec_id, embedding) and ``labels``
+(doc_id, toxic).
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import decontaminate, language, packing, personal_data, scoring, secret_scan, simhash, topk, url_filter, warc
+from tallyho.llm import centroids, decontaminate, language, packing, personal_data, scoring, secret_scan, simhash
+from tallyho.llm import spelling, topk, toxicity, url_filter, warc
 from tallyho.llm.common import id_remainder
 from tallyho.session import output_dir
 from tallyho.sources.tables import Tables, read_table
@@ -91,3 +95,49 @@ def web_archives(spark: SparkSession, tables: Tables, out: str | None = None) ->
     folder = output_dir(spark, "web-archives", out)
     files = warc.write_archives(read_table(spark, tables, "pages"), folder)
     return warc.read_archives(files, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_clusters(spark: SparkSession, tables: Tables, rounds: int = 3) -> DataFrame:
+    """Sixteen clusters of the embeddings of 64 components, in steps of 1/64.
+
+    The first centroids are the vectors whose ids have the smallest hashes, so
+    every run starts alike. Vectors with null, non-finite or huge components
+    (beyond 2^20) are left out.
+    """
+    fits = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= centroids.LARGEST / 64))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    whole = read_table(spark, tables, "embeddings").filter((F.size("embedding") == 64) & fits)
+    vectors = whole.select("vec_id", steps.alias("vector"))
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    seeds = [r["vector"] for r in vectors.orderBy(order.asc_nulls_last(), "vector").limit(16).collect()]
+    found = centroids.cluster(vectors, seeds, rounds)
+    sums = found.members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()
+    inertia = {r["cluster"]: r["inertia"] for r in sums}
+    about = [
+        (i, inertia.get(i, 0), sum(inertia.values()), sha256(",".join(map(str, c)).encode()).hexdigest())
+        for i, c in enumerate(found.centroids.tolist())
+    ]
+    each = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def spelling_forms(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The usual form of every word of five or more letters that occurs three times or more.
+
+    One word in 97 of each document loses a letter first, so that there are
+    misspellings whose right form is known.
+    """
+    counts = spelling.word_counts(read_table(spark, tables, "documents"), misspell=97)
+    return spelling.spelling_variants(counts.filter((F.length("word") >= 5) & (F.col("n") >= 3)))
+
+
+def toxic_documents(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the other quarter, on which the result can be measured.
+    """
+    docs = read_table(spark, tables, "documents")
+    held_out = id_remainder(F.col("doc_id"), 4) == 2
+    model = toxicity.train(docs.filter(~held_out), read_table(spark, tables, "labels"))
+    scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
