@@ -8,11 +8,16 @@ between stages they are written as Parquet. ``run`` applies all stages:
 3. benchmark     – drops documents that hold benchmark passages
 4. secrets       – drops documents that hold credentials
 5. packing       – packs the rest into sequences of 4,096 tokens
+
+A stage's documents must be read from Parquet files: a row is known by its file
+and its place there, so ids may be missing or repeated, and other columns may
+have any names. The texts themselves are neither copied nor numbered. Every
+stage takes an empty table, and rows that occur twice are judged one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm import decontaminate, language, packing, secret_scan, simhash
@@ -21,52 +26,64 @@ from tallyho.session import output_dir
 from tallyho.sources.tables import read_table
 
 CLEAR = 0.5  # least probability of the predicted language
+ROW = "row_in_file"
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored number for each row; ids may be missing or repeated.
+def place() -> Column:
+    """Where a row of a Parquet file lies; this does not depend on how files are split among tasks."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
-    Numbers made while reading depend on how the files are split among the cores
-    at hand. They are written once, so that a search and the removal of what it
-    found mean the same rows.
-    """
-    return saved(docs.withColumn("row_number_", F.monotonically_increasing_id()), "numbered-documents")
+
+def located(docs: DataFrame) -> DataFrame:
+    """Each row's place and text."""
+    return docs.select(place().alias(ROW), "text")
 
 
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Numbered ``docs`` less the rows that ``rows`` numbers, and without their numbers."""
-    return docs.join(rows.select("row_number_"), "row_number_", "left_anti").drop("row_number_")
+    """``docs`` less the rows whose places are in ``rows``.
+
+    The places are written first, so that Spark knows their size: a small table
+    goes to all tasks and the texts stay where they are, a large one is joined
+    by a shuffle.
+    """
+    gone = saved(rows.select(F.col(f"{ROW}.file").alias("gone_file"), F.col(f"{ROW}.row").alias("gone_row")), "removed-rows")
+    doc, same = F.struct(*(docs[c] for c in docs.columns)), [F.col(f"place.{c}") == F.col(f"gone_{c}") for c in ("file", "row")]
+    return docs.select(place().alias("place"), doc.alias("doc")).join(gone, same, "left_anti").select("doc.*")
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with a recognised language; the model learns from their own labels."""
-    guessed = language.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), language.train(docs))
+    """Documents with a recognised language; the model learns from their own labels.
+
+    Null texts and texts without letters go. If no document has a label, there
+    is nothing to learn from, and all documents stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    guessed = language.identify(docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), "text"), model)
     return guessed.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= CLEAR)).select("doc.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The first document of every class of near duplicates."""
-    docs = numbered(docs)
-    classes = simhash.near_duplicate_classes(docs, shingle=3, max_distance=2, key="row_number_")
-    return without(docs, classes.filter("row_number_ <> component_id"))
+    """The first document of every class of near duplicates. Null and blank texts are one class."""
+    classes = simhash.near_duplicate_classes(located(docs), shingle=3, max_distance=2, key=ROW)
+    return without(docs, classes.filter(F.col(ROW) != F.col("component_id")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without any benchmark passage of ten words or more."""
-    docs = numbered(docs)
-    found = decontaminate.find_passages(docs, read_table(spark, tables, "benchmark"), key="row_number_")
-    return without(docs, decontaminate.contamination(*found, key="row_number_").filter("contaminated"))
+    """Documents without any benchmark passage of ten words or more. Null and empty texts stay."""
+    found = decontaminate.find_passages(located(docs), read_table(spark, tables, "benchmark"), key=ROW)
+    return without(docs, decontaminate.contamination(*found, key=ROW).filter("contaminated"))
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in which no secret was found."""
-    docs = numbered(docs)
-    found = secret_scan.find_secrets(docs, output_dir(spark, "secret-ledger"), key="row_number_")
+    """Documents in which no secret was found. Null and empty texts stay."""
+    found = secret_scan.find_secrets(located(docs), output_dir(spark, "secret-ledger"), key=ROW)
     return without(docs, found.filter("size(spans) > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The token pieces of all documents and their places in the sequences."""
+    """The token pieces of all documents and their places in the sequences. Null texts are empty."""
     return packing.pack(docs, with_ids=True)
 
 
