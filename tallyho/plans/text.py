@@ -32,6 +32,11 @@ def fit_page_index(spark: SparkSession, tables: Tables, folder: str, rule: X.Tok
     return X.fit_index(spark, parse_tagged_lines(lines), n_lines, folder, size=size, rule=rule)
 
 
+def fit_page_vocabulary(spark: SparkSession, tables: Tables, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Bag of words and vocabulary of the page corpus, written under ``folder``."""
+    return X.fit_vocabulary(spark, _parsed(spark, tables), folder)
+
+
 def parse_tagged_documents(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
     """Parsed ``line_id, doc_id, text`` written to ``<out>/documents``."""
     folder = output_dir(spark, "parse_tagged_documents", out)

@@ -284,3 +284,41 @@ SELECT count(*) AS pages, count(*) FILTER (WHERE correct) AS correct,
     CAST(count(*) FILTER (WHERE correct) AS DOUBLE) / count(*) AS accuracy
 FROM judged
 """
+
+RELATED_CATEGORIES = f"""
+WITH links AS (SELECT DISTINCT doc_id, category FROM ({LINKS_CTE_BODY}) WHERE category <> ''),
+sizes AS (SELECT category, count(*) AS n FROM links GROUP BY category),
+pairs AS (
+    SELECT a.category, b.category AS other_category, count(*) AS shared
+    FROM links a JOIN links b ON a.doc_id = b.doc_id AND a.category <> b.category GROUP BY ALL
+),
+scored AS (
+    SELECT p.*, shared / CAST(a.n + b.n - shared AS DOUBLE) AS jaccard
+    FROM pairs p JOIN sizes a ON a.category = p.category JOIN sizes b ON b.category = other_category
+)
+SELECT category, rank, other_category, shared, jaccard FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY jaccard DESC, other_category) AS INTEGER) AS rank FROM scored
+) WHERE rank <= 5
+"""
+
+TAG_UNCATEGORISED_PAGES = f"""
+{CORPUS_CTE},
+named AS (SELECT DISTINCT doc_id, category FROM links WHERE category <> '' AND doc_id IN (SELECT doc_id FROM tc)),
+sizes AS (SELECT category, count(*) AS pages FROM named GROUP BY category),
+words AS (SELECT category, pos, sum(c) AS n FROM tc JOIN named USING (doc_id) GROUP BY category, pos),
+tokens AS (SELECT category, sum(n) AS n FROM words GROUP BY category),
+untagged AS (SELECT * FROM tc WHERE doc_id NOT IN (SELECT doc_id FROM links WHERE category <> '')),
+lengths AS (SELECT doc_id, sum(c) AS m FROM untagged GROUP BY doc_id),
+gains AS (
+    SELECT u.doc_id, w.category, sum(u.c * ln(w.n + 1)) AS gain FROM untagged u JOIN words w USING (pos) GROUP BY ALL
+),
+scored AS (
+    SELECT l.doc_id, s.category, ln(s.pages / (SELECT sum(pages) FROM sizes))
+        - l.m * ln(t.n + (SELECT count(*) FROM vocab)) + coalesce(g.gain, 0) AS score
+    FROM lengths l CROSS JOIN sizes s JOIN tokens t ON t.category = s.category
+    LEFT JOIN gains g ON g.doc_id = l.doc_id AND g.category = s.category
+)
+SELECT doc_id, rank, category, score FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, category) AS INTEGER) AS rank FROM scored
+) WHERE rank <= 3
+"""
