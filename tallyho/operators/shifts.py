@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyho.functions.parsing import seconds_of_day, strict_timestamp
+from tallyho.functions.parsing import is_numeric, seconds_of_day, strict_timestamp
 from tallyho.operators.ranking import top_k_per_group
 from tallyho.sources.trips import field, is_clean, split_fields
 
@@ -65,11 +65,16 @@ def pickup_hot_spots(lines: DataFrame, k: int = 5) -> DataFrame:
 
     Coordinates are read as decimals, so that a cell's edge belongs to it exactly.
     """
+
+    def coordinate(name: str) -> Column:
+        raw = field(F.col("f"), name)
+        return F.when(is_numeric(raw), F.trim(raw).try_cast(COORDINATE))
+
     fields = lines.select(split_fields(F.col("value")).alias("f")).filter(is_clean(F.col("f")))
     places = fields.select(
         strict_timestamp(field(F.col("f"), "pickup_datetime")).alias("pickup"),
-        F.trim(field(F.col("f"), "pickup_longitude")).try_cast(COORDINATE).alias("lon"),
-        F.trim(field(F.col("f"), "pickup_latitude")).try_cast(COORDINATE).alias("lat"),
+        coordinate("pickup_longitude").alias("lon"),
+        coordinate("pickup_latitude").alias("lat"),
     ).filter("pickup IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND (lon <> 0 OR lat <> 0)")
     cells = places.groupBy(
         (F.weekday("pickup") + 1).alias("weekday"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.text import porter_step1, tokens
@@ -23,8 +23,8 @@ from tallyho.sources.sinks import materialize
 
 VOCABULARY_SIZE = 20000
 
-# A token rule rewrites occurrence rows ``(key, word)`` right after tokenising:
-# removing stop words, stemming, or nothing.
+# A token rule rewrites rows that have a ``word`` (occurrences, or words with
+# their counts): removing stop words, stemming, or nothing.
 TokenRule = Callable[[DataFrame], DataFrame]
 
 
@@ -64,9 +64,12 @@ def bag_of_words(parsed: DataFrame, key: str = "doc_id", text: str = "text",
                  rule: TokenRule = keep_all) -> DataFrame:
     """``key, word, count``: the words of every document with their counts.
     Lines sharing a key are pooled. Counting is partial per task, so a hot
-    word or a key repeated on many lines is combined before the shuffle."""
-    occ = occurrences(parsed, key, text, rule)
-    return occ.groupBy(key, "word").agg(F.count(F.lit(1)).alias("count"))
+    word or a key repeated on many lines is combined before the shuffle. A
+    rule is applied once to each distinct word of a document."""
+    bag = occurrences(parsed, key, text).groupBy(key, "word").agg(F.count(F.lit(1)).alias("count"))
+    if rule is keep_all:
+        return bag
+    return rule(bag).groupBy(key, "word").agg(F.sum("count").alias("count"))
 
 
 def word_counts(bag: DataFrame) -> DataFrame:
@@ -150,13 +153,18 @@ def document_positions(counts: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def dense_lines(vectors: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
-    """``doc_id,v0,...,v(size-1)`` per document, zeros where absent."""
-    entries = vectors.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("pos", "weight"))).alias("_m"))
-    values = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)).cast("string"),
-    )
-    return entries.select(key, F.concat_ws(",", F.col(key), F.array_join(values, ",")).alias("line"))
+    """``doc_id,v0,...,v(size-1)`` per document, zeros where absent. The zeros
+    between two entries are written at once, so the work grows with the entries."""
+    sorted_entries = F.sort_array(F.collect_list(F.struct("pos", "weight")))
+    entries = vectors.groupBy(key).agg(sorted_entries.alias("_e"))
+
+    def zeros(before: Column, after: Column) -> Column:
+        return F.repeat(F.lit(",0.0"), after - before - 1)
+
+    previous = F.concat(F.array(F.lit(-1)), F.col("_e.pos"))
+    values = F.transform("_e", lambda e, i: F.concat(zeros(F.get(previous, i), e["pos"]), F.lit(","), e["weight"].cast("string")))
+    rest = zeros(F.array_max("_e.pos"), F.lit(size))
+    return entries.select(key, F.concat(F.col(key), F.array_join(values, ""), rest).alias("line"))
 
 
 @dataclass
