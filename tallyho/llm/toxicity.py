@@ -188,11 +188,11 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str =
     Only the text is looked at. Null texts and texts without words get the
     share of toxic ones among the least suspect texts. A column of that name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.ordinary, model.toxic, model.scores, model.without_words))
 
     @F.pandas_udf("double")
     def worst(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = shared.value
+        model = ToxicityModel(*shared.value)
         pair = length_pairs(model.ordinary, model.toxic)
         known: dict[str, float] = worker_state(f"toxicity-{model.name}", dict)
         for texts in batches:
