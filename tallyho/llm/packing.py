@@ -38,10 +38,11 @@ class WordIds(dict):
     tokenizer's whole path.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
         self.letters: dict[str, str] = {}
 
@@ -51,7 +52,7 @@ class WordIds(dict):
         return self.letters[char]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
+        if len(self) >= self.most:
             self.clear()
         lower = word.lower()
         if lower.isalpha() and max(lower) < LATIN_END:
@@ -65,7 +66,7 @@ class WordIds(dict):
         return found
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str, text: str, with_ids: bool) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str, text: str, with_ids: bool, known_words: int) -> DataFrame:
     """One row per piece: key, piece, start, length, ids_crc32, [ids,] task, nth.
 
     ``nth`` counts the pieces of equal length within the task, from 0.
@@ -75,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, key: str, text:
     fields += [("ids", "binary")] * with_ids + [("task", "long"), ("nth", "long")]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = worker_state(f"ids of {tokenizer}", lambda: WordIds(tokenizer))
+        words = worker_state(f"ids of {tokenizer}", lambda: WordIds(tokenizer, known_words))
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
@@ -143,6 +144,7 @@ def pack(
     key: str = "doc_id",
     text: str = "text",
     with_ids: bool = False,
+    known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """Every document's pieces and their places in sequences of ``capacity`` tokens.
 
@@ -153,10 +155,11 @@ def pack(
     are packed as often as they occur. ``tokenizer`` is a tokenizer file whose
     tokens never cross white space, by default ``word_bpe_49k.json`` in the
     folder that the environment variable ``TOKENIZER_DIR`` names; executors
-    must find it under the same path.
+    must find it under the same path. A worker remembers the ids of
+    ``known_words`` words; fewer take less memory and more time.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = saved(token_pieces(docs, tokenizer, capacity, key, text, with_ids), "token-pieces")
+    pieces = saved(token_pieces(docs, tokenizer, capacity, key, text, with_ids, known_words), "token-pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
