@@ -17,6 +17,9 @@ stage takes an empty table, and rows that occur twice are judged one by one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +85,23 @@ def drop_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
     return without(docs, found.filter("size(spans) > 0"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hands texts to Python workers in smaller batches: by the last stage,
+    executors hold buffers of all stages before, and little memory is left."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The token pieces of all documents and their places in the sequences. Null texts are empty."""
-    return packing.pack(docs, with_ids=True)
+    with small_batches(spark):
+        return packing.pack(docs, with_ids=True, known_words=1 << 17)
 
 
 STAGES = [
