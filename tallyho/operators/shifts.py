@@ -32,31 +32,44 @@ def join_close(spans: DataFrame, keys: list[str], hours: int) -> DataFrame:
     )
 
 
-def driver_shifts(trips: DataFrame, hours: int = BREAK_HOURS) -> DataFrame:
-    """Each driver's trips joined into shifts, with the money per hour on shift.
+def timed_trips(trips: DataFrame) -> DataFrame:
+    """The trips that shifts are made of: those with both times and a total."""
+    return trips.dropna(subset=["pickup_datetime", "dropoff_datetime", "total_amount"])
+
+
+def shift_spans(trips: DataFrame, hours: int = BREAK_HOURS) -> DataFrame:
+    """Each driver's trips joined into ``hack_license, start, end`` and the MEASURES.
 
     Trips are first pooled by driver and pickup second, then joined within each
     day, and at last across days: a driver with a large share of all trips is a
     few rows per day in the last step, and at most 86,400 per day before it.
     """
     start, end = F.col("pickup_datetime"), F.greatest("pickup_datetime", "dropoff_datetime")
-    used = trips.filter(start.isNotNull() & F.col("dropoff_datetime").isNotNull() & F.col("total_amount").isNotNull())
-    pickups = used.groupBy("hack_license", start.alias("start")).agg(
+    pickups = timed_trips(trips).groupBy("hack_license", start.alias("start")).agg(
         F.max(end).alias("end"),
         F.count("*").alias("trips"),
         F.sum(seconds_since_1970(end) - seconds_since_1970(start)).alias("seconds"),
         F.sum("total_amount").alias("paid"),
     )
     by_day = join_close(pickups.withColumn("day", F.to_date("start")), ["hack_license", "day"], hours)
+    return join_close(by_day.drop("day", "nth"), ["hack_license"], hours).drop("nth")
+
+
+def per_hour_on_shift() -> Column:
     on_shift = (seconds_since_1970(F.col("end")) - seconds_since_1970(F.col("start"))) / 3600.0
-    return join_close(by_day.drop("day", "nth"), ["hack_license"], hours).select(
+    return F.try_divide("paid", on_shift).alias("per_hour")
+
+
+def driver_shifts(trips: DataFrame, hours: int = BREAK_HOURS) -> DataFrame:
+    """Each driver's trips joined into shifts, with the money per hour on shift."""
+    return shift_spans(trips, hours).select(
         "hack_license",
         F.col("start").alias("shift_start"),
         F.col("end").alias("shift_end"),
         "trips",
         (F.col("seconds") / 60.0).alias("ride_minutes"),
         "paid",
-        F.try_divide("paid", on_shift).alias("per_hour"),
+        per_hour_on_shift(),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyho.operators import categories as C
 from tallyho.operators import tagging
 from tallyho.operators import text as X
+from tallyho.operators.importance import link_importance
 from tallyho.operators.related import related_sets
 from tallyho.plans.text import fit_page_index, fit_page_vocabulary
 from tallyho.session import output_dir
@@ -71,6 +72,13 @@ def related_categories(spark: SparkSession, tables: Tables, out: str | None = No
     return related_sets(spark, _named_links(spark, tables), output_dir(spark, "related_categories", out), k)
 
 
+def page_category_importance(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
+    """How central every page and category is in the link file; links from important neighbours weigh more."""
+    links = _named_links(spark, tables).withColumnRenamed("doc_id", "page")
+    folder = output_dir(spark, "page_category_importance", out)
+    return link_importance(spark, materialize(spark, links, folder + "/named"), folder)
+
+
 def tag_uncategorised_pages(spark: SparkSession, tables: Tables, out: str | None = None, k: int = 3) -> DataFrame:
     """The ``k`` likeliest categories of every page that has none, by naive Bayes
     over the words of the pages that have some.

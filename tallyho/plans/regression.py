@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import linear as L
+from tallyho.operators import robust
 from tallyho.operators import trips as T
 from tallyho.session import output_dir
 from tallyho.sources.sinks import materialize
@@ -36,6 +37,24 @@ def fit_fare_distance_ols(spark: SparkSession, tables: Tables) -> DataFrame:
     return L.simple_ols(_points(spark, tables), "trip_distance", "fare_amount")
 
 
+def fit_fare_distance_robust(spark: SparkSession, tables: Tables, out: str | None = None, odd: float = 6.0) -> DataFrame:
+    """The usual fare for a distance, not bent by mistyped and odd fares.
+
+    Trips whose fare is more than ``odd`` scales off the line go to
+    ``<out>/odd_trips`` with the fare that the line expects."""
+    folder = output_dir(spark, "fit_fare_distance_robust", out)
+    trips = T.regression_trips(T.clean_trips(read_table(spark, tables, "trip_lines")))
+    pooled = trips.groupBy(F.col("trip_distance").alias("x"), F.col("fare_amount").alias("y")).agg(F.count("*").alias("n"))
+    points = materialize(spark, pooled, folder + "/points").persist()
+    fit = robust.fit_robust_line(points)
+    points.unpersist()
+    expected = F.lit(fit.intercept) + F.lit(fit.slope) * F.col("trip_distance")
+    # Rounding alone takes a fare off a line that fits exactly by some 1e-15 of it.
+    far = F.abs(F.col("fare_amount") - expected) > odd * F.lit(fit.scale) + 1e-9 * F.abs("fare_amount")
+    trips.withColumn("expected_fare", expected.cast("double")).filter(far).write.mode("overwrite").parquet(folder + "/odd_trips")
+    return spark.createDataFrame([(fit.n, fit.slope, fit.intercept, fit.scale)], "n long, slope double, intercept double, scale double")
+
+
 def fit_fare_distance_gd(
     spark: SparkSession, tables: Tables, rate: float = 1.2e-8, max_iter: int = 100, tol: float = 0.01
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.parsing import seconds_of_day
 from tallyho.operators import neighbors as N
+from tallyho.operators import shifts as S
 from tallyho.operators import text as X
 from tallyho.operators import trips as T
 from tallyho.plans.classifier import train_l2
@@ -22,6 +23,7 @@ from tallyho.sources.links import parse_links
 from tallyho.sources.sinks import is_written, materialize
 from tallyho.sources.tables import Tables, read_table
 from tallyho.sources.tagged import parse_tagged_lines
+from tallyho.sources.trips import typed_trips
 from tallyho.streaming.io import (
     appended_batches,
     latest_snapshot,
@@ -111,6 +113,60 @@ def stream_driver_day_late(spark: SparkSession, tables: Tables, out: str | None
     return spark.read.parquet(folder + "/days")
 
 
+def stream_driver_shifts(spark: SparkSession, tables: Tables, out: str | None = None, late_days: int = 7,
+                         files_per_batch: int = 1) -> DataFrame:
+    """Work shifts that stay current while trip lines arrive in order of ``received_at``.
+
+    A trip received more than ``late_days`` after its pickup joins no shift and
+    goes to ``<out>/late``. Any other may extend a shift or join two. A shift is
+    closed, and moves to ``<out>/closed``, as soon as no trip that is still in
+    time could reach it; only the open ones (``<out>/open``) are read again with
+    the next batch, so a batch costs no more as the history grows.
+
+    Each batch reads what the one before it left and writes folders of its own,
+    so one that was cut off is repeated without losing or doubling a trip.
+    Pieces of a shift are joined once more when the result is read: files that
+    arrive out of order change nothing either.
+    """
+    folder = output_dir(spark, "stream_driver_shifts", out)
+    spans = "hack_license string, start timestamp_ntz, end timestamp_ntz, trips bigint, seconds bigint, paid double"
+    reach = F.make_dt_interval(days=F.lit(late_days), hours=F.lit(S.BREAK_HOURS))
+
+    def read(table: str, batch: int) -> DataFrame:
+        return spark.read.schema(spans).parquet(f"{folder}/{table}/batch={batch}")
+
+    def follow(batch: DataFrame, number: int) -> None:
+        place = f"batch={number}"
+        clock = batch.agg(F.max(F.col("received_at").cast("timestamp_ntz")).alias("latest"))
+        if number:
+            clock = clock.unionByName(spark.read.parquet(f"{folder}/clock/batch={number - 1}")).agg(F.max("latest").alias("latest"))
+        clock = materialize(spark, clock, f"{folder}/clock/{place}")
+        trips = S.timed_trips(typed_trips(batch, keep=("line_id", "received_at")))
+        behind = F.col("received_at") > F.col("pickup_datetime") + F.make_dt_interval(days=F.lit(late_days))
+        late = F.coalesce(behind, F.lit(False))
+        trips.filter(late).write.mode("overwrite").parquet(f"{folder}/late/{place}")
+        pieces = S.shift_spans(trips.filter(~late))
+        if number:
+            pieces = pieces.unionByName(read("open", number - 1))
+        joined = S.join_close(pieces, ["hack_license"], S.BREAK_HOURS).drop("nth").crossJoin(F.broadcast(clock))  # one row
+        joined = joined.withColumn("closed", F.coalesce(F.col("latest") > F.col("end") + reach, F.lit(False))).drop("latest")
+        saved = materialize(spark, joined, f"{folder}/joined/{place}")
+        saved.filter("closed").drop("closed").write.mode("overwrite").parquet(f"{folder}/closed/{place}")
+        saved.filter("NOT closed").drop("closed").write.mode("overwrite").parquet(f"{folder}/open/{place}")
+
+    lines = stream_table(spark, tables, "trip_lines", files_per_batch)
+    run_until_drained(lines.writeStream.foreachBatch(follow), folder + "/checkpoint")
+    clocks = spark.read.schema("latest timestamp_ntz, batch int").parquet(folder + "/clock")
+    last = clocks.agg(F.max("batch").alias("batch"), F.max("latest").alias("latest"))
+    number = last.first()["batch"]
+    pieces = spark.read.schema(spans).parquet(folder + "/closed").select("hack_license", "start", "end", *S.MEASURES)
+    shifts = S.join_close(pieces.unionByName(read("open", number)), ["hack_license"], S.BREAK_HOURS)
+    return shifts.crossJoin(F.broadcast(last)).select(
+        "hack_license", F.col("start").alias("shift_start"), F.col("end").alias("shift_end"), "trips", "paid",
+        S.per_hour_on_shift(), (F.col("latest") > F.col("end") + reach).alias("closed"),
+    )
+
+
 def stream_category_counts(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
     folder = output_dir(spark, "stream_category_counts", out)
     links = parse_links(stream_table(spark, tables, "category_lines"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.operators import phrases
 from tallyho.operators import text as X
 from tallyho.operators.ranking import top_k
 from tallyho.session import output_dir
@@ -86,6 +87,15 @@ def top_words(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     return best.select("rank", "word", "count")
 
 
+def characteristic_phrases(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
+    """Two-word phrases whose words stand together far more often than by chance.
+
+    The counts of all pairs are kept in ``<out>/pairs``."""
+    folder = output_dir(spark, "characteristic_phrases", out)
+    counts = materialize(spark, phrases.pair_counts(X.tokenize(_parsed(spark, tables))), folder + "/pairs")
+    return phrases.characteristic_phrases(counts, read_table(spark, tables, "stop_words"))
+
+
 def build_vocabulary(spark: SparkSession, tables: Tables, out: str | None = None,
                      size: int = X.VOCABULARY_SIZE) -> DataFrame:
     """The numbered vocabulary, written to ``<out>/vocabulary``."""

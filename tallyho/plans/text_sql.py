@@ -322,3 +322,27 @@ SELECT doc_id, rank, category, score FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, category) AS INTEGER) AS rank FROM scored
 ) WHERE rank <= 3
 """
+
+CHARACTERISTIC_PHRASES = f"""
+WITH words AS (SELECT {_tokens('text')} AS t FROM ({_parsed('page_lines')})),
+pairs AS (SELECT unnest(t[:-2]) AS a, unnest(t[2:]) AS b FROM words WHERE len(t) > 1),
+k AS (SELECT a, b, count(*) AS k FROM pairs GROUP BY a, b),
+counted AS (
+    SELECT a, b, k, CAST(sum(k) OVER (PARTITION BY a) AS DOUBLE) AS r, CAST(sum(k) OVER (PARTITION BY b) AS DOUBLE) AS s,
+        CAST(sum(k) OVER () AS DOUBLE) AS n
+    FROM k
+),
+scored AS (
+    SELECT a, b, k, r, s, n, 2 * (
+        k * ln(k * n / (r * s))
+        + CASE WHEN r > k THEN (r - k) * ln((r - k) * n / (r * (n - s))) ELSE 0 END
+        + CASE WHEN s > k THEN (s - k) * ln((s - k) * n / ((n - r) * s)) ELSE 0 END
+        + CASE WHEN n - r - s + k > 0 THEN (n - r - s + k) * ln((n - r - s + k) * n / ((n - r) * (n - s))) ELSE 0 END
+    ) AS score
+    FROM counted
+)
+SELECT a AS first_word, b AS second_word, k AS count, score FROM scored
+WHERE k >= 5 AND k > r * s / n AND score >= 10.83
+    AND a NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+    AND b NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators import shifts
+from tallyho.operators import overlaps, shifts
 from tallyho.operators import trips as T
 from tallyho.session import output_dir
 from tallyho.sources.sinks import materialize, write_text_pairs
 from tallyho.sources.tables import Tables, read_path, read_table
+from tallyho.sources.trips import typed_trips
 
 TRIPS = "trip_lines"
 
@@ -129,6 +130,18 @@ def driver_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
     return shifts.driver_shifts(_trips(spark, tables))
 
 
+def overlapping_trips(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
+    """Trips that cannot all be true: their taxi or their driver was on another one at the same time.
+
+    A line delivered again is the same trip, known by its first ``line_id``."""
+    folder = output_dir(spark, "overlapping_trips", out)
+    trips = typed_trips(read_table(spark, tables, TRIPS), keep=("line_id", "value")).filter("dropoff_datetime > pickup_datetime")
+    once = trips.groupBy("value", "medallion", "hack_license", "pickup_datetime", "dropoff_datetime").agg(F.min("line_id").alias("line_id"))
+    named = once.select("line_id", "medallion", "hack_license", F.col("pickup_datetime").alias("start"), F.col("dropoff_datetime").alias("end"))
+    owners = {"taxi_overlaps": "medallion", "driver_overlaps": "hack_license"}
+    return overlaps.overlapping_trips(materialize(spark, named, folder + "/trips"), owners)
+
+
 def pickup_hot_spots(spark: SparkSession, tables: Tables) -> DataFrame:
     """Where to wait for passengers: the five busiest map cells of every hour of the week."""
     return shifts.pickup_hot_spots(read_table(spark, tables, TRIPS))

@@ -240,3 +240,46 @@ ranked AS (
 )
 SELECT weekday, hour, rank, cell_lon, cell_lat, pickups FROM ranked WHERE rank <= 5
 """
+
+# Every pair of trips of one owner is compared.
+OVERLAPPING_TRIPS = CLEAN_TRIPS_CTE + """
+, once AS (
+    SELECT min(line_id) AS line_id, medallion, hack_license, pickup_datetime AS s, dropoff_datetime AS e
+    FROM trips WHERE dropoff_datetime > pickup_datetime
+    GROUP BY value, medallion, hack_license, s, e
+),
+taxi AS (
+    SELECT a.line_id, count(*) AS n FROM once a JOIN once b
+    ON a.medallion = b.medallion AND a.line_id <> b.line_id AND a.s < b.e AND b.s < a.e GROUP BY a.line_id
+),
+driver AS (
+    SELECT a.line_id, count(*) AS n FROM once a JOIN once b
+    ON a.hack_license = b.hack_license AND a.line_id <> b.line_id AND a.s < b.e AND b.s < a.e GROUP BY a.line_id
+)
+SELECT line_id, medallion, hack_license, coalesce(taxi.n, 0) AS taxi_overlaps, coalesce(driver.n, 0) AS driver_overlaps
+FROM once LEFT JOIN taxi USING (line_id) LEFT JOIN driver USING (line_id)
+WHERE taxi.n > 0 OR driver.n > 0
+"""
+
+# Shifts of the trips that were received within a week of their pickup.
+STREAM_DRIVER_SHIFTS = CLEAN_TRIPS_CTE + """
+, used AS (
+    SELECT t.line_id, hack_license, pickup_datetime AS s, greatest(pickup_datetime, dropoff_datetime) AS e, total_amount
+    FROM trips t JOIN trip_lines l ON t.line_id = l.line_id
+    WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND total_amount IS NOT NULL
+        AND l.received_at <= pickup_datetime + INTERVAL 7 DAY
+),
+flagged AS (
+    SELECT *, CASE WHEN s <= max(e) OVER (PARTITION BY hack_license ORDER BY s, line_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 8 HOUR THEN 0 ELSE 1 END AS opens
+    FROM used
+),
+numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY hack_license ORDER BY s, line_id ROWS UNBOUNDED PRECEDING) AS nth
+    FROM flagged
+)
+SELECT hack_license, min(s) AS shift_start, max(e) AS shift_end, count(*) AS trips, sum(total_amount) AS paid,
+    sum(total_amount) / nullif((epoch(max(e)) - epoch(min(s))) / 3600.0, 0) AS per_hour,
+    (SELECT max(received_at) FROM trip_lines) > max(e) + INTERVAL 176 HOUR AS closed
+FROM numbered GROUP BY hack_license, nth
+"""

@@ -103,3 +103,20 @@ def test_restarted_streams_keep_their_index_and_model(spark, sf001, tmp_path):
         assert sorted(p.name for p in (out / fitted).iterdir()) == files and rows
         ok, why = rows_match(again.collect(), [tuple(r) for r in rows], again.columns, key)
         assert ok, why
+
+
+def test_live_shifts_close_early_and_do_not_depend_on_batches(spark, sf001, tmp_path):
+    source = tmp_path / "deliveries"
+    lines = spark.read.parquet(f"{sf001}/trip_lines.parquet")
+    middle = lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    tables, out = {"trip_lines": str(source)}, str(tmp_path / "live")
+    lines.filter(F.col("line_id") <= middle).coalesce(1).write.mode("append").parquet(str(source))
+    streams.stream_driver_shifts(spark, tables, out=out)
+    closed = spark.read.parquet(out + "/closed").count()
+    assert closed > 0 and spark.read.parquet(out + "/late").count() > 0
+    # Later deliveries, two files in the wrong order among them.
+    lines.filter(F.col("line_id") > middle).repartitionByRange(3, F.desc("line_id")).write.mode("append").parquet(str(source))
+    got = streams.stream_driver_shifts(spark, tables, out=out)
+    assert spark.read.parquet(out + "/clock").count() == 4
+    _same(got, streams.stream_driver_shifts(spark, sf001, out=str(tmp_path / "whole")), ["hack_license", "shift_start"])
+    _same(streams.stream_driver_shifts(spark, tables, out=out), got, ["hack_license", "shift_start"])
