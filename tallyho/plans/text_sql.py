@@ -15,10 +15,12 @@ def _parsed(table: str) -> str:
     """
 
 
-def _tokens(text: str) -> str:
+def page_tokens(text: str) -> str:
     return f"regexp_extract_all(lower(regexp_replace({text}, '[^A-Za-z]+', ' ', 'g')), '[a-z]+')"
 
 
+PARSED_PAGES = _parsed("page_lines")
+
 LINKS_CTE_BODY = """
     SELECT line_id, replace(f[1], '"', '') AS doc_id, replace(f[2], '"', '') AS category
     FROM (SELECT line_id, string_split(value, ',') AS f FROM category_lines)
@@ -29,7 +31,7 @@ LINKS_CTE_BODY = """
 # query vectors and category links.
 CORPUS_CTE = f"""
 WITH parsed AS ({_parsed('page_lines')}),
-occ AS (SELECT doc_id, unnest({_tokens('text')}) AS word FROM parsed),
+occ AS (SELECT doc_id, unnest({page_tokens('text')}) AS word FROM parsed),
 wc AS (SELECT word, count(*) AS count FROM occ GROUP BY word),
 vocab AS (
     SELECT word, pos, count FROM (
@@ -43,7 +45,7 @@ idf AS (
     SELECT pos, count(*) AS df, ln((SELECT n FROM n_lines) / CAST(count(*) AS DOUBLE)) AS idf FROM tf GROUP BY pos
 ),
 tfidf AS (SELECT doc_id, pos, tf * idf AS weight FROM tf JOIN idf USING (pos)),
-qocc AS (SELECT query_id, unnest({_tokens('text')}) AS word FROM search_queries WHERE text IS NOT NULL),
+qocc AS (SELECT query_id, unnest({page_tokens('text')}) AS word FROM search_queries WHERE text IS NOT NULL),
 qtc AS (SELECT q.query_id, v.pos, count(*) AS c FROM qocc q JOIN vocab v USING (word) GROUP BY q.query_id, v.pos),
 qv AS (
     SELECT query_id, pos, CAST(c AS DOUBLE) / sum(c) OVER (PARTITION BY query_id) * idf AS weight
@@ -69,7 +71,7 @@ neighbors AS (
 
 PARSE_TAGGED_DOCUMENTS = f"SELECT line_id, doc_id, text FROM ({_parsed('page_lines')})"
 
-TOKENIZE_DOCUMENTS = f"SELECT line_id, doc_id, {_tokens('text')} AS tokens FROM ({_parsed('page_lines')})"
+TOKENIZE_DOCUMENTS = f"SELECT line_id, doc_id, {page_tokens('text')} AS tokens FROM ({_parsed('page_lines')})"
 
 PAGE_LINE_REPORT = f"""
 WITH parsed AS ({_parsed('page_lines')})
@@ -194,7 +196,7 @@ SELECT t.doc_id, p.category, t.pos, t.weight, p.n_links FROM tfidf t JOIN pairs
 # Training corpus: vocabulary from train_lines, labelled tf of train and test.
 TRAINING_CTE = f"""
 WITH parsed AS ({_parsed('train_lines')}),
-occ AS (SELECT doc_id, unnest({_tokens('text')}) AS word FROM parsed),
+occ AS (SELECT doc_id, unnest({page_tokens('text')}) AS word FROM parsed),
 wc AS (SELECT word, count(*) AS count FROM occ GROUP BY word),
 vocab AS (
     SELECT word, pos, count FROM (
@@ -208,7 +210,7 @@ points AS (
     FROM tc
 ),
 test_parsed AS ({_parsed('test_lines')}),
-test_occ AS (SELECT doc_id, unnest({_tokens('text')}) AS word FROM test_parsed),
+test_occ AS (SELECT doc_id, unnest({page_tokens('text')}) AS word FROM test_parsed),
 test_tc AS (
     SELECT o.doc_id, v.pos, count(*) AS c FROM test_occ o JOIN vocab v USING (word) GROUP BY o.doc_id, v.pos
 ),
@@ -324,7 +326,7 @@ SELECT doc_id, rank, category, score FROM (
 """
 
 CHARACTERISTIC_PHRASES = f"""
-WITH words AS (SELECT {_tokens('text')} AS t FROM ({_parsed('page_lines')})),
+WITH words AS (SELECT {page_tokens('text')} AS t FROM ({_parsed('page_lines')})),
 pairs AS (SELECT unnest(t[:-2]) AS a, unnest(t[2:]) AS b FROM words WHERE len(t) > 1),
 k AS (SELECT a, b, count(*) AS k FROM pairs GROUP BY a, b),
 counted AS (
