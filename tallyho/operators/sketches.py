@@ -5,8 +5,9 @@ a fraction f of all tokens holds at least f of the tokens of some partition,
 so each task proposes only its locally frequent words (at most 1/f of them),
 and a second pass counts just those candidates exactly.
 
-Approximate neighbours come from champion lists: only documents in which one of
-a query's heaviest words weighs most are scored, exactly.
+Approximate neighbours start from champion lists: the documents in which one of a
+query's heaviest words weighs most. Their scores tell which of the query's common
+words no better document can do with alone, and those words' lists are not read.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import sys
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.operators.neighbors import ranking_score
@@ -87,19 +88,50 @@ def champion_candidates(vectors: DataFrame, queries: DataFrame, words: int, cham
     return heaviest.join(lists, "pos").select("query_id", "doc_id").distinct()
 
 
-def approx_knn_neighbors(vectors: DataFrame, links: DataFrame, queries: DataFrame, k: int = 10,
-                         words: int = 16, champions: int = 20) -> DataFrame:
-    """Per query, the k best (document, category) link rows among its champion
-    candidates, ranked as the exact search ranks them."""
-    index_vectors = vectors.join(links.select("doc_id").distinct(), "doc_id", "left_semi")
-    candidates = champion_candidates(index_vectors, queries, words, champions)
+def candidate_scores(vectors: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``query_id, doc_id, score``: the dot products of the given pairs that share a word."""
     wanted = queries.select("query_id", "pos", F.col("weight").alias("_qw"))
-    scores = (
-        index_vectors.join(candidates, "doc_id")
+    return (
+        vectors.join(candidates, "doc_id")
         .join(wanted, ["query_id", "pos"])
         .groupBy("query_id", "doc_id")
         .agg(F.sum(F.col("weight") * F.col("_qw")).alias("score"))
     )
+
+
+def words_to_follow(vectors: DataFrame, queries: DataFrame, scores: DataFrame, k: int, margin: float) -> DataFrame:
+    """``query_id, pos``: the query words of which every document must have one to
+    score more than ``margin`` times the query's k-th best of ``scores``.
+
+    The commonest words are left out, as many as cannot add up to that score even
+    in a document where each has its highest weight. With fewer than ``k`` scores
+    no word is left out."""
+    kth = top_k_per_group(scores, k, ["query_id"], [F.desc("score")]).filter(F.col("rank") == k)
+    known = vectors.groupBy("pos").agg(F.max("weight").alias("highest"), F.count("*").alias("documents"))
+    asked = queries.join(F.broadcast(known), "pos").join(kth.select("query_id", F.col("score").alias("beat")), "query_id", "left")
+    commonest = Window.partitionBy("query_id").orderBy(F.desc("documents"), "pos")  # at most one row a vocabulary word
+    reached = F.sum(F.col("weight") * F.col("highest")).over(commonest)
+    return asked.withColumn("reached", reached).filter(F.col("reached") > margin * F.coalesce("beat", F.lit(0.0))).select("query_id", "pos")
+
+
+def approx_knn_neighbors(vectors: DataFrame, links: DataFrame, queries: DataFrame, folder: str, k: int = 10,
+                         words: int = 16, champions: int = 20, margin: float = 1.0) -> DataFrame:
+    """Per query, the k best (document, category) link rows with a positive score,
+    ranked as the exact search ranks them.
+
+    The champions of a query's heaviest words give it a score to beat. Then all
+    documents with one of the words that are needed for ``margin`` times that
+    score are looked at, however many there are. A document is missed only if its
+    score lies between the score to beat and ``margin`` times it: 1 misses none,
+    more is faster. First scores are written under ``folder``."""
+    spark = vectors.sparkSession
+    index_vectors = vectors.join(links.select("doc_id").distinct(), "doc_id", "left_semi")
+    first = candidate_scores(index_vectors, queries, champion_candidates(index_vectors, queries, words, champions))
+    first = materialize(spark, first, f"{folder}/champions")
+    follow = words_to_follow(index_vectors, queries, first, k, margin)
+    others = index_vectors.join(follow, "pos").select("query_id", "doc_id").distinct()
+    others = others.join(first, ["query_id", "doc_id"], "left_anti")
+    scores = first.unionByName(candidate_scores(index_vectors, queries, others))
     order = [F.desc(ranking_score(F.col("score"))), F.asc("doc_id")]
     best_docs = top_k_per_group(scores, k, ["query_id"], order).drop("rank")
     rows = best_docs.join(links.select("doc_id", "category"), "doc_id")

@@ -4,13 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tallyho.operators import neighbors, sketches
+from tallyho.operators import sketches
 from tallyho.plans import search
 from tallyho.plans import sketches as jobs
 from tallyho.plans import text
-from tallyho.sources.links import parse_links
-from tallyho.sources.tables import read_table
+
+from .conftest import data_dir
 
 
 def test_frequent_words_meet_their_bounds(spark, sf001):
@@ -34,15 +35,20 @@ def test_summary_forgets_rare_words_but_no_frequent_one():
     assert "often" in words and len(words) <= 23
 
 
-def test_champions_find_most_neighbours_among_few_candidates(spark, sf001):
-    index = search._index(spark, sf001, "champions")
-    queries = search._queries(spark, sf001, index)
-    links = parse_links(read_table(spark, sf001, "category_lines"))
-    pairs = index.vectors.select("doc_id").distinct().count() * queries.select("query_id").distinct().count()
-    few = sketches.champion_candidates(index.vectors, queries, words=8, champions=5)
-    assert few.count() <= 0.1 * pairs
-    exact = neighbors.knn_neighbors(index.vectors, links, queries).filter("score > 0")
-    exact = {(r.query_id, r.doc_id) for r in exact.collect()}
-    found = {(r.query_id, r.doc_id)
-             for r in sketches.approx_knn_neighbors(index.vectors, links, queries, words=8, champions=5).collect()}
-    assert len(exact & found) >= 0.8 * len(exact)
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_most_neighbours_are_found_at_every_size(spark, tables):
+    folder = f"{data_dir()}/{tables}"
+    exact = {(r.query_id, r.doc_id) for r in search.knn_neighbors(spark, folder).filter("score > 0").collect()}
+    found = {(r.query_id, r.doc_id) for r in jobs.approx_knn_neighbors(spark, folder).collect()}
+    assert exact and len(exact & found) >= 0.9 * len(exact)
+
+
+def test_neighbours_beyond_the_champions_are_found(spark, tmp_path):
+    # "a" holds both words of the query at middling weights, so it is first in neither list.
+    rows = [("a", 0, 0.6), ("a", 1, 0.6), ("b", 0, 0.9), ("c", 1, 0.9), ("d", 2, 5.0)]
+    vectors = spark.createDataFrame(rows, "doc_id string, pos int, weight double")
+    links = spark.createDataFrame([(d, "x") for d in "abcd"], "doc_id string, category string")
+    queries = spark.createDataFrame([(1, 0, 1.0), (1, 1, 1.0)], "query_id long, pos int, weight double")
+    found = sketches.approx_knn_neighbors(vectors, links, queries, str(tmp_path), k=1, words=2, champions=1)
+    assert [(r.doc_id, r.score) for r in found.collect()] == [("a", 1.2)]
+    assert sketches.champion_candidates(vectors, queries, words=2, champions=1).filter("doc_id = 'a'").isEmpty()
