@@ -73,16 +73,17 @@ def driver_shifts(trips: DataFrame, hours: int = BREAK_HOURS) -> DataFrame:
     )
 
 
+def coordinate(name: str) -> Column:
+    """A coordinate of the split line ``f``, as a decimal; null if it is no number."""
+    raw = field(F.col("f"), name)
+    return F.when(is_numeric(raw), F.trim(raw).try_cast(COORDINATE))
+
+
 def pickup_hot_spots(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` cells of a hundredth degree with the most pickups, for each hour of the week.
 
     Coordinates are read as decimals, so that a cell's edge belongs to it exactly.
     """
-
-    def coordinate(name: str) -> Column:
-        raw = field(F.col("f"), name)
-        return F.when(is_numeric(raw), F.trim(raw).try_cast(COORDINATE))
-
     fields = lines.select(split_fields(F.col("value")).alias("f")).filter(is_clean(F.col("f")))
     places = fields.select(
         strict_timestamp(field(F.col("f"), "pickup_datetime")).alias("pickup"),
@@ -97,3 +98,37 @@ def pickup_hot_spots(lines: DataFrame, k: int = 5) -> DataFrame:
     ).agg(F.count("*").alias("pickups"))
     best = top_k_per_group(cells, k, ["weekday", "hour"], [F.desc("pickups"), F.asc("cell_lon"), F.asc("cell_lat")])
     return best.select("weekday", "hour", "rank", "cell_lon", "cell_lat", "pickups")
+
+
+def next_passenger_wait(trips: DataFrame) -> DataFrame:
+    """How soon the next passenger comes after a drop-off, and what the time then earns, per map cell and hour.
+
+    ``trips`` has ``line_id, hack_license, pickup, dropoff, total, lon, lat``. Waits
+    above BREAK_HOURS do not count, so a drop-off meets only the pickups of its own
+    stretch of that length and of the next: a busy driver's trips are spread by time.
+    """
+    start, end = seconds_since_1970(F.col("pickup")), seconds_since_1970(F.col("dropoff"))
+    span = BREAK_HOURS * 3600
+    stretch = F.floor(start / span)
+    pickups = trips.select(
+        "hack_license", "line_id", start.alias("second"), F.explode(F.array(stretch, stretch - 1)).alias("stretch"),
+        F.struct(start.alias("start"), end.alias("end"), "total").alias("trip"),
+    )
+    place = F.struct("lon", "lat", F.hour("dropoff").alias("hour"))
+    dropoffs = trips.filter("lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND (lon <> 0 OR lat <> 0)").select(
+        "hack_license", "line_id", end.alias("second"), F.floor(end / span).alias("stretch"), place.alias("place")
+    )
+    # Backwards in time, the pickup seen last is the next one after a drop-off.
+    backwards = Window.partitionBy("hack_license", "stretch").orderBy(F.desc("second"), F.col("place").isNotNull(), F.desc("line_id"))
+    following = F.last("trip", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    waits = pickups.unionByName(dropoffs, allowMissingColumns=True).withColumn("next", following)
+    waits = waits.filter(F.col("place").isNotNull() & (F.col("next.start") - F.col("second") <= span))
+    return waits.groupBy(
+        F.floor(F.col("place.lon") * 100).cast("int").alias("cell_lon"),
+        F.floor(F.col("place.lat") * 100).cast("int").alias("cell_lat"),
+        F.col("place.hour").alias("hour"),
+    ).agg(
+        F.count("*").alias("waits"),
+        (F.median(F.col("next.start") - F.col("second")) / 60).alias("median_wait"),  # at most 28,801 different values
+        (F.sum("next.total") / (F.sum(F.col("next.end") - F.col("second")) / 60)).alias("per_minute"),
+    )

@@ -10,7 +10,7 @@ from tallyho.operators import trips as T
 from tallyho.session import output_dir
 from tallyho.sources.sinks import materialize, write_text_pairs
 from tallyho.sources.tables import Tables, read_path, read_table
-from tallyho.sources.trips import typed_trips
+from tallyho.sources.trips import is_clean, split_fields, typed_field, typed_trips
 
 TRIPS = "trip_lines"
 
@@ -147,6 +147,20 @@ def pickup_hot_spots(spark: SparkSession, tables: Tables) -> DataFrame:
     return shifts.pickup_hot_spots(read_table(spark, tables, TRIPS))
 
 
+def next_passenger_wait(spark: SparkSession, tables: Tables) -> DataFrame:
+    """After which drop-off cells and hours the next passenger comes soonest and pays best for the time."""
+    fields = F.col("f")
+    lines = read_table(spark, tables, TRIPS).withColumn("f", split_fields(F.col("value"))).filter(is_clean(fields))
+    first = lines.groupBy("value").agg(F.min("line_id").alias("line_id")).withColumn("f", split_fields(F.col("value")))
+    trips = first.select(
+        "line_id", typed_field(fields, "hack_license").alias("hack_license"),
+        typed_field(fields, "pickup_datetime").alias("pickup"), typed_field(fields, "dropoff_datetime").alias("dropoff"),
+        typed_field(fields, "total_amount").alias("total"),
+        shifts.coordinate("dropoff_longitude").alias("lon"), shifts.coordinate("dropoff_latitude").alias("lat"),
+    )
+    return shifts.next_passenger_wait(trips.filter("dropoff > pickup AND total IS NOT NULL"))
+
+
 LINE_TABLES = ["trip_lines", "page_lines", "category_lines", "train_lines", "test_lines"]
 
 

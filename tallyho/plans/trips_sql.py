@@ -283,3 +283,21 @@ SELECT hack_license, min(s) AS shift_start, max(e) AS shift_end, count(*) AS tri
     (SELECT max(received_at) FROM trip_lines) > max(e) + INTERVAL 176 HOUR AS closed
 FROM numbered GROUP BY hack_license, nth
 """
+
+NEXT_PASSENGER_WAIT = CLEAN_TRIPS_CTE + """
+, once AS (
+    SELECT min(line_id) AS line_id, any_value(hack_license) AS d, any_value(pickup_datetime) AS s, any_value(dropoff_datetime) AS e,
+        any_value(total_amount) AS total, any_value(try_cast(trim(f[9]) AS DECIMAL(30, 20))) AS lon,
+        any_value(try_cast(trim(f[10]) AS DECIMAL(30, 20))) AS lat
+    FROM trips WHERE dropoff_datetime > pickup_datetime AND total_amount IS NOT NULL GROUP BY value
+),
+following AS (
+    SELECT a.lon, a.lat, a.e AS dropped, b.s, b.e, b.total FROM once a JOIN once b ON a.d = b.d AND b.s >= a.e
+    QUALIFY row_number() OVER (PARTITION BY a.line_id ORDER BY b.s, b.line_id) = 1
+)
+SELECT CAST(floor(lon * 100) AS INTEGER) AS cell_lon, CAST(floor(lat * 100) AS INTEGER) AS cell_lat, CAST(hour(dropped) AS INTEGER) AS hour,
+    count(*) AS waits, median(epoch(s) - epoch(dropped)) / 60 AS median_wait, sum(total) / (sum(epoch(e) - epoch(dropped)) / 60) AS per_minute
+FROM following
+WHERE s <= dropped + INTERVAL 8 HOUR AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND NOT (lon = 0 AND lat = 0)
+GROUP BY ALL
+"""
