@@ -61,6 +61,15 @@ def test_streams_read_files_folders_and_text_alike(spark, sf001, tmp_path):
         _same(got, want, ["category"])
 
 
+def test_many_small_files_are_read_in_few_batches(spark, sf001, tmp_path):
+    links = spark.read.parquet(f"{sf001}/category_lines.parquet")
+    folder, out = str(tmp_path / "parts.parquet"), tmp_path / "counts"
+    links.repartition(20).write.parquet(folder)
+    got = streams.stream_category_counts(spark, {"category_lines": folder}, out=str(out))
+    assert 1 < len(list((out / "snapshots").glob("batch=*"))) <= 8
+    _same(got, streams.stream_category_counts(spark, sf001, out=str(tmp_path / "one")), ["category"])
+
+
 def test_upsert_ignores_a_half_written_file_list(spark, sf001, tmp_path):
     out = tmp_path / "days"
     upserts.upsert_driver_day_features(spark, sf001, out=str(out), batches=3)
