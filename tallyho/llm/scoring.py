@@ -3,11 +3,11 @@
 Two models are learned from the same training documents:
 
 * A byte model by prediction by partial matching: a trie of contexts up to
-  three bytes long. A byte seen after its context gets its share of the counts
+  three symbols long. A symbol seen after its context gets its share of the counts
   there; otherwise the model escapes to the shorter context, leaving out the
-  bytes the longer one has already ruled out (symbol exclusion), and at last to
-  a uniform choice. The 62 most frequent bytes are symbols of their own, all
-  others share one and are told apart by their frequencies. All escape paths
+  symbols the longer one has already ruled out (symbol exclusion), and at last to
+  a uniform choice. The 59 most frequent bytes are one symbol each, every other
+  byte is two, predicted one after the other in the same way. All escape paths
   are worked out beforehand, so the trained model is one number per context and
   symbol: 2^24 in all, whatever the corpus.
 * Word frequencies with add-one smoothing. Frequent words (a bounded number)
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from tallyho.llm.common import saved
 
-ORDER = 3  # bytes of context
+ORDER = 3  # symbols of context
 SYMBOLS = 64
-STOP, OTHER = 62, 63  # the mark around every text; any byte without a symbol of its own
+LEAD, STOP = 59, 63  # from LEAD to STOP: the first of a byte's two symbols; STOP: the mark around every text
 END_WORD = b""  # the token at the end of every document; no word is empty
 PIECE = 1 << 19  # bytes counted or scored at once
 COMMON_WORDS = 200_000
@@ -57,15 +57,23 @@ def count_bytes(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def alphabet(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte's symbol, and its log10 probability given that symbol."""
-    own = np.argsort(-counts, kind="stable")[:STOP]
-    symbols = np.full(256, OTHER, np.uint32)
-    symbols[own] = np.arange(STOP)
-    shared = np.where(symbols == OTHER, counts + 1, 0)
-    logs = np.zeros(256)
-    logs[symbols == OTHER] = np.log10(shared[symbols == OTHER] / shared.sum())
-    return symbols, logs
+def alphabet(counts: np.ndarray) -> np.ndarray:
+    """Each byte's one or two symbols; SYMBOLS stands for no second one."""
+    order = np.argsort(-counts, kind="stable")
+    symbols = np.full((256, 2), SYMBOLS, np.uint32)
+    symbols[order[:LEAD], 0] = np.arange(LEAD)
+    rest = np.arange(256 - LEAD)
+    symbols[order[LEAD:], 0], symbols[order[LEAD:], 1] = LEAD + rest // LEAD, rest % LEAD
+    return symbols
+
+
+def encode(text: bytes, symbols: np.ndarray) -> np.ndarray:
+    data = np.frombuffer(text, np.uint8)
+    codes = symbols[:, 0][data]
+    if (codes < LEAD).all():
+        return codes
+    both = symbols[data].reshape(-1)
+    return both[both < SYMBOLS]
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -77,7 +85,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[p
 
 def context_keys(texts: list[bytes], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, list[int], list[int]]]:
     """For groups of texts: a key (three symbols of context, then the next one) for
-    each byte and stop mark, with the text numbers and where each text's keys begin."""
+    each symbol and stop mark, with the text numbers and where each text's keys begin."""
     parts, size = [], 0
     mark = np.full(ORDER, STOP, np.uint32)
 
@@ -93,7 +101,7 @@ def context_keys(texts: list[bytes], symbols: np.ndarray) -> Iterator[tuple[np.n
     for i, text in enumerate(texts):
         before = mark
         for at in range(0, len(text) + 1, PIECE):
-            codes = np.concatenate((before, symbols[np.frombuffer(text[at : at + PIECE], np.uint8)]))
+            codes = np.concatenate((before, encode(text[at : at + PIECE], symbols)))
             if at + PIECE > len(text):
                 codes = np.append(codes, mark[:1])
             before = codes[-ORDER:]
@@ -137,15 +145,17 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     for last in range(SYMBOLS):
         levels = (counts[:, :, last], two[None, :, last], one[None, None, last], none[None, None])
         left = np.ones([SYMBOLS] * 3, bool)  # next symbols not ruled out yet, per context
+        if LEAD <= last < STOP:
+            left[:, :, min(LEAD, 256 - LEAD - LEAD * (last - LEAD)):] = False  # no byte has these two symbols
         result = np.zeros(left.shape)
         reach = np.ones((SYMBOLS, SYMBOLS, 1))  # probability of having escaped so far
         for seen in levels:
             here = seen * left
-            kinds = (here > 0).sum(axis=2, keepdims=True)
+            left &= here == 0
+            kinds = (here > 0).sum(axis=2, keepdims=True) * left.any(axis=2, keepdims=True)  # no escape to nothing
             weight = here.sum(axis=2, keepdims=True) + kinds
             result += reach * here / np.maximum(weight, 1)
             reach = np.where(weight > 0, reach * kinds / np.maximum(weight, 1), reach)
-            left &= here == 0
         result += reach * left / np.maximum(left.sum(axis=2, keepdims=True), 1)
         table[:, :, last] = np.log10(np.maximum(result, 1e-300))
     return table.reshape(-1)
@@ -197,22 +207,22 @@ def score(docs: DataFrame, training, key: str = "doc_id", text: str = "text", mo
         F.col(key), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), training.alias("training")
     )
     learned = whole.filter("training").select("text")
-    symbols, within = alphabet(count_bytes(learned))
+    symbols = alphabet(count_bytes(learned))
     table = code_lengths(count_contexts(learned, symbols))
     counts = saved(word_counts(learned), "word-counts")
     size = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
     tokens = size["tokens"] or 0
     log_total = float(np.log10(tokens + size["words"] + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((table, symbols, within, common_words(counts, most_common)))
+    shared = docs.sparkSession.sparkContext.broadcast((table, symbols, common_words(counts, most_common)))
     kind = docs.schema[key].dataType.simpleString()
     numbers = ["n_tokens", "n_known"]
     names = [key, "training", *numbers, "logs", "score", "others"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, symbols, within, known = shared.value
+        table, symbols, known = shared.value
         for batch in in_slices(batches):
             texts = batch.column(1).to_pylist()
-            sums = np.array([byte_counts(t) @ within for t in texts])
+            sums = np.zeros(len(texts))
             for keys, rows, begin in context_keys(texts, symbols):
                 np.add.at(sums, rows, np.add.reduceat(table[keys], begin, dtype=np.float64))
             n_tokens, n_known, logs, others = [], [], [], []

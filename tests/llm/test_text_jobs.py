@@ -257,6 +257,16 @@ def test_byte_model_is_a_distribution_and_scores_add_up(spark, prose):
     assert scoring.score(table(spark, prose), F.lit(False)).count() == len(prose)
 
 
+def test_rare_bytes_are_predicted_from_their_context(spark):
+    common = "".join(map(chr, range(32, 127))) * 20
+    texts = [common, "λόγος " * 20, "λόγος", "σογόλ"]  # the last two have the same bytes
+    scores = {r.doc_id: r.score for r in scoring.score(table(spark, texts), F.col("doc_id") < 2).collect()}
+    assert scores[2] > scores[3] + 1
+    counts = np.zeros([scoring.SYMBOLS] * 4, np.int64)
+    counts[:, 1, scoring.STOP - 1, :20] = 3  # all that can follow
+    assert np.allclose((10.0 ** scoring.code_lengths(counts)).reshape(-1, scoring.SYMBOLS).sum(axis=1), 1, atol=1e-5)
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é" + "x" * 200
     rows = [(5, "http://a/ b\n", page), (3, None, page), (9, "u", page), (4, "u", "short"), (6, "u", "short"), (7, "u", None),
