@@ -79,11 +79,13 @@ def typed_trips(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataF
     """Clean trip lines as a typed table: ``keep`` columns, then the 17 fields.
 
     Catalyst prunes the fields a caller does not use, so a job that reads two
-    fields only parses two fields.
+    fields only parses two fields. Each line is exploded into its one list of
+    fields: otherwise Spark moves the filter below the split and splits the line
+    again for every field that the filter looks at.
     """
     fields = split_fields(F.col("value"))
     return (
-        lines.select(*keep, fields.alias("_f"))
+        lines.select(*keep, F.explode(F.array(fields)).alias("_f"))
         .filter(is_clean(F.col("_f")))
         .select(*keep, *[typed_field(F.col("_f"), name).alias(name) for name, _ in TRIP_FIELDS])
     )

@@ -1,6 +1,7 @@
 """Physical plan shape: pruned scans, broadcast dictionary joins, no Python UDFs."""
 
 from tallyho.operators import text as X
+from tallyho.operators.trips import clean_trips
 from tallyho.plans import search, text, trips
 
 
@@ -23,3 +24,8 @@ def test_vocabulary_join_is_broadcast(spark, sf001):
 def test_per_query_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = search.knn_neighbors(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_trip_lines_are_split_once(spark, sf001):
+    plan = clean_trips(spark.read.parquet(f"{sf001}/trip_lines.parquet"))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("split(") == 1
