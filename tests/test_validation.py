@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tallyho.operators import logistic as G
 from tallyho.operators import validation as V
 from tallyho.plans.validation import suspect_labels, tune_logistic_penalty
 from tests.builders import tagged, write_lines
@@ -91,3 +92,30 @@ def test_fewer_documents_than_folds_give_no_rows(spark, tmp_path):
     write_lines(spark, str(tmp_path), "train_lines", [tagged("AU1", "court"), tagged("2", "game")])
     assert tune_logistic_penalty(spark, str(tmp_path)).collect() == []
     assert suspect_labels(spark, str(tmp_path)).collect() == []
+
+
+def uneven_points(spark):
+    """Points in lists, and the same as a dense matrix with labels and folds; one point is larger than a block of 900 entries."""
+    rng, size = np.random.default_rng(5), 70_000
+    rows = []
+    for i, n in enumerate([1, 1500, *rng.integers(1, 60, 98)]):
+        idx = np.sort(rng.choice(size, n, replace=False))
+        rows.append((i % 2, i % 3, idx.tolist(), (rng.integers(1, 9, n) / n).tolist()))
+    x = np.zeros((len(rows), size))
+    for line, (_, _, idx, val) in zip(x, rows, strict=True):
+        line[idx] = val
+    points = spark.createDataFrame(rows, "label int, fold int, idx array<int>, val array<double>").coalesce(1)
+    return points, x, np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+
+
+def test_a_gradient_pass_reads_blocks_of_points(spark, monkeypatch):
+    monkeypatch.setattr(G, "BLOCK_ENTRIES", 900)
+    points, x, y, _ = uneven_points(spark)
+    w = np.random.default_rng(1).normal(size=x.shape[1])
+    whole = G.GradientPass(spark, points, len(w))
+    assert whole.n == len(y) and 3 <= whole.points.count() <= 10  # not a row for each point
+    cost, gradient = whole(w)
+    whole.release()
+    theta = x @ w
+    assert cost == pytest.approx((np.logaddexp(0, theta) - y * theta).sum())
+    assert np.allclose(gradient, x.T @ (1 / (1 + np.exp(-theta)) - y))
