@@ -2,8 +2,8 @@
 
 A model is one column of a weight matrix: a penalty and the fold that it does
 not see. One Spark pass over the training points gives the loss and gradient of
-every column at once; each task multiplies its sparse points with the whole
-matrix. A column takes quasi-Newton steps of its own, tells the next point it
+every column at once; each task multiplies its sparse points with one column
+after the other. A column takes quasi-Newton steps of its own, tells the next point it
 wants to see, and leaves the matrix when it has converged.
 """
 
@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators.logistic import _sigmoid, _softplus
+from tallyho.operators.logistic import _sigmoid, _softplus, point_runs, unpacked
 from tallyho.session import ship_with_tasks
 from tallyho.sources.sinks import materialize
 
 ALL = -1  # a model that sees every fold
-ENTRIES = 1 << 15  # point entries multiplied at once
 COLUMNS = 10  # gradient columns are summed in multiples of this number
 PLACE_BITS = 33  # monotonically_increasing_id counts within a partition in this many bits
 SEEN, HELD_OUT = -1, -2  # rows of a partial result that carry losses
@@ -57,58 +56,41 @@ def with_folds(spark: SparkSession, rows: DataFrame, folds: int, path: str) -> D
     )
 
 
-def _point_blocks(batches):
-    """Runs of whole points with about ``ENTRIES`` entries: entry positions, values, each point's start, and its row."""
-    for batch in batches:
-        lengths = batch.column("idx").value_lengths().to_numpy(zero_copy_only=False)
-        idx = batch.column("idx").flatten().to_numpy(zero_copy_only=False)
-        val = batch.column("val").flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lengths)
-        first = 0
-        while first < len(ends):
-            start = ends[first] - lengths[first]
-            last = max(int(np.searchsorted(ends, start + ENTRIES, side="right")), first + 1)
-            held = slice(start, ends[last - 1])
-            yield idx[held], val[held], ends[first:last] - lengths[first:last] - start, batch.slice(first, last - first)
-            first = last
-
-
 def _losses(weights, left_out: np.ndarray):
     """A ``mapInArrow`` function: a task's gradient rows and, per model, the losses of seen and held-out points."""
 
     def run(batches):
-        w = weights.value
+        w = np.ascontiguousarray(weights.value.T)
         gradient = np.zeros_like(w)
-        losses = np.zeros((2, w.shape[1]))
-        for idx, val, starts, rows in _point_blocks(batches):
-            y = rows.column("label").to_numpy(zero_copy_only=False).astype(float)[:, None]
-            theta = np.add.reduceat(val[:, None] * w[idx], starts, axis=0)
-            seen = rows.column("fold").to_numpy(zero_copy_only=False)[:, None] != left_out
+        losses = np.zeros((2, len(w)))
+        for block in unpacked(batches):
+            idx, val, sizes, y = block["idx"], block["val"], block["size"], block["label"]
+            starts = np.cumsum(sizes) - sizes
+            theta = np.array([np.add.reduceat(val * column[idx], starts) for column in w])
+            seen = block["fold"] != left_out[:, None]
             loss = _softplus(theta) - y * theta
-            losses += [(loss * seen).sum(axis=0), (loss * ~seen).sum(axis=0)]
-            residual = np.repeat((_sigmoid(theta) - y) * seen, np.diff(np.r_[starts, len(idx)]), axis=0)
-            order = np.argsort(idx, kind="stable")
-            places = np.flatnonzero(np.diff(idx[order], prepend=-1))
-            gradient[idx[order][places]] += np.add.reduceat(val[order, None] * residual[order], places, axis=0)
+            losses += [(loss * seen).sum(axis=1), (loss * ~seen).sum(axis=1)]
+            for column, residual in zip(gradient, (_sigmoid(theta) - y) * seen, strict=True):
+                column += np.bincount(idx, np.repeat(residual, sizes) * val, len(column))
+        gradient = gradient.T
         used = np.flatnonzero(gradient.any(axis=1))
         values = np.vstack([gradient[used], losses])
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * w.shape[1]
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * len(w)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel()))
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[used, SEEN, HELD_OUT].astype(np.int32)), lists], ["pos", "g"])
 
     return run
 
 
-def matrix_pass(spark: SparkSession, points: DataFrame, w: np.ndarray, models: list[Model]):
+def matrix_pass(spark: SparkSession, blocks: DataFrame, w: np.ndarray, models: list[Model]):
     """(losses of seen points, losses of held-out points, gradients): one Spark pass for all columns of ``w``.
 
-    Every task sends one row per vocabulary position, so splits are handled one
-    after the other by as many tasks as there are cores.
+    ``blocks`` are packed points. Every task sends one row per vocabulary
+    position, so there should be no more partitions than cores.
     """
     shared = spark.sparkContext.broadcast(w)
     try:
-        few = points.coalesce(spark.sparkContext.defaultParallelism)
-        parts = few.mapInArrow(_losses(shared, np.array([m.left_out for m in models])), "pos int, g array<double>")
+        parts = blocks.mapInArrow(_losses(shared, np.array([m.left_out for m in models])), "pos int, g array<double>")
         width = -(-len(models) // COLUMNS) * COLUMNS  # few different plans to compile while models leave
         sums = parts.groupBy("pos").agg(*(F.sum(F.get("g", F.lit(i))).alias(f"g{i}") for i in range(width))).toArrow()
     finally:
@@ -159,13 +141,14 @@ def quasi_newton(size: int, tolerance: float, max_steps: int, history: int = 20)
 
 
 def fit_models(
-    spark: SparkSession, points: DataFrame, size: int, models: list[Model], tolerance: float = 1e-7, max_steps: int = 1000
+    spark: SparkSession, points: DataFrame, blocks: DataFrame, size: int, models: list[Model], tolerance: float = 1e-7,
+    max_steps: int = 1000,
 ) -> np.ndarray:
     """The weights (``size`` x models) that minimise each model's mean loss over
     the points it sees, plus its penalty times the squared norm.
 
-    ``points`` has ``label, idx, val, fold`` and is read once a pass; it should
-    be written or cached.
+    ``points`` has ``label, idx, val, fold``; ``blocks`` are the same points,
+    packed. They are read once a pass and should be cached.
     """
     counts = {r["fold"]: r["count"] for r in points.groupBy("fold").count().collect()}
     seen = [max(sum(n for fold, n in counts.items() if fold != m.left_out), 1) for m in models]
@@ -175,7 +158,7 @@ def fit_models(
     while asked:
         columns = list(asked)
         w = np.column_stack([asked[i] for i in columns])
-        loss, _, gradient = matrix_pass(spark, points, w, [models[i] for i in columns])
+        loss, _, gradient = matrix_pass(spark, blocks, w, [models[i] for i in columns])
         for place, i in enumerate(columns):
             x, l2 = w[:, place], models[i].l2
             try:
@@ -192,10 +175,10 @@ def held_out_scores(spark: SparkSession, points: DataFrame, weights: np.ndarray,
 
     def run(batches):
         w, column = shared.value
-        for idx, val, starts, rows in _point_blocks(batches):
+        for idx, val, sizes, rows in point_runs(batches):
             own = np.array([column[f] for f in rows.column("fold").to_pylist()])
-            each = val * w[idx, np.repeat(own, np.diff(np.r_[starts, len(idx)]))]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), pa.array(np.add.reduceat(each, starts))], ["doc_id", "label", "score"])
+            scores = np.add.reduceat(val * w[idx, np.repeat(own, sizes)], np.cumsum(sizes) - sizes)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), pa.array(scores)], ["doc_id", "label", "score"])
 
     return points.mapInArrow(run, "doc_id string, label int, score double")
 

@@ -15,10 +15,11 @@ from tallyho.sources.tagged import parse_tagged_lines
 PENALTIES = [1e-2, 1e-4, 1e-6, 1e-7, 1e-8]
 
 
-def _folded_points(spark: SparkSession, tables: Tables, job: str, out: str | None, folds: int) -> tuple[Training, DataFrame]:
+def _folded_points(spark: SparkSession, tables: Tables, job: str, out: str | None, folds: int) -> tuple[Training, DataFrame, DataFrame]:
+    """The training corpus, its numbered points, and the same points packed and cached."""
     training = fit_training(spark, tables, job, out)
     rows = with_folds(spark, G.point_rows(training.points), folds, training.folder + "/sorted_points")
-    return training, rows.persist()
+    return training, rows, G.packed(rows).persist()
 
 
 def tune_logistic_penalty(
@@ -32,18 +33,18 @@ def tune_logistic_penalty(
     fewer documents than folds give no rows and no model.
     """
     penalties = penalties or PENALTIES
-    training, points = _folded_points(spark, tables, "tune_logistic_penalty", out, folds)
+    training, points, blocks = _folded_points(spark, tables, "tune_logistic_penalty", out, folds)
     n, rows = points.count(), []
     if n >= folds:
         models = [Model(l2, fold) for l2 in penalties for fold in (*range(folds), ALL)]
-        weights = fit_models(spark, points, training.size, models)
-        _, held_out, _ = matrix_pass(spark, points, weights, models)
+        weights = fit_models(spark, points, blocks, training.size, models)
+        _, held_out, _ = matrix_pass(spark, blocks, weights, models)
         loss = held_out.reshape(len(penalties), folds + 1).sum(axis=1) / n
         best = int(loss.argmin())
         rows = [(float(l2), float(loss[i]), i == best) for i, l2 in enumerate(penalties)]
         final = weights[:, best * (folds + 1) + folds]
         G.model_frame(spark, final, training.vocabulary).write.mode("overwrite").parquet(training.folder + "/model")
-    points.unpersist()
+    blocks.unpersist()
     return materialize(spark, spark.createDataFrame(rows, "penalty double, log_loss double, chosen boolean"), training.folder + "/losses")
 
 
@@ -54,14 +55,14 @@ def suspect_labels(spark: SparkSession, tables: Tables, out: str | None = None,
     Their texts (all lines of the document, in order) are written to
     ``<out>/review``. Corpora with fewer documents than folds give no rows.
     """
-    training, points = _folded_points(spark, tables, "suspect_labels", out, folds)
+    training, points, blocks = _folded_points(spark, tables, "suspect_labels", out, folds)
     models = [Model(l2, fold) for fold in range(folds)]
     if points.count() >= folds:
-        scores = held_out_scores(spark, points, fit_models(spark, points, training.size, models, tolerance=1e-10), models)
+        scores = held_out_scores(spark, points, fit_models(spark, points, blocks, training.size, models, tolerance=1e-10), models)
     else:
         scores = points.select("doc_id", "label", F.lit(0.0).alias("score")).limit(0)
     suspects = materialize(spark, scores.filter((F.col("score") > 0).cast("int") != F.col("label")), training.folder + "/suspects")
-    points.unpersist()
+    blocks.unpersist()
     texts = parse_tagged_lines(read_table(spark, tables, "train_lines")).join(suspects, "doc_id")
     lines = texts.groupBy("doc_id", "label", "score").agg(F.sort_array(F.collect_list(F.struct("line_id", "text"))).alias("lines"))
     lines.select("doc_id", "label", "score", F.col("lines.text").alias("texts")).write.mode("overwrite").parquet(training.folder + "/review")

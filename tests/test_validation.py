@@ -119,3 +119,14 @@ def test_a_gradient_pass_reads_blocks_of_points(spark, monkeypatch):
     theta = x @ w
     assert cost == pytest.approx((np.logaddexp(0, theta) - y * theta).sum())
     assert np.allclose(gradient, x.T @ (1 / (1 + np.exp(-theta)) - y))
+
+
+def test_a_pass_over_blocks_serves_models_with_and_without_a_fold(spark, monkeypatch):
+    monkeypatch.setattr(G, "BLOCK_ENTRIES", 900)
+    points, x, y, fold = uneven_points(spark)
+    w = np.random.default_rng(1).normal(size=(x.shape[1], 2))
+    theta, y, sees = x @ w, y[:, None], fold[:, None] != np.array([2, V.ALL])
+    loss = np.logaddexp(0, theta) - y * theta
+    seen, held_out, gradient = V.matrix_pass(spark, G.packed(points), w, [V.Model(0.1, 2), V.Model(0.1)])
+    assert np.allclose(seen, (loss * sees).sum(axis=0)) and np.allclose(held_out, (loss * ~sees).sum(axis=0))
+    assert np.allclose(gradient, x.T @ ((1 / (1 + np.exp(-theta)) - y) * sees))
