knn_with_stemming: stem words before they are counted, score pages once

Symptom: knn_with_stemming shuffled every page's words twice and worked out all page scores twice.
Evidence: Over 0.04 GB of pages, stemming with nine regular expressions a word was the slowest stage; 393 MB were shuffled. In a local run it took 190 CPU seconds.
Fix: Stem words before the one count, only those with an ending that step 1 changes, with patterns that backtrack less; pages added to short result lists no longer need the scores again.
Effect: at 1 GB of input CPU 1593 -> 1206 s, shuffle 5.46 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.28 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 772 -> 403 MB; at 6 GB of input CPU 7107 -> 5200 s, shuffle 33.91 -> 23.20 GB, spill 0.10 -> 0.10 GB, read 14.61 -> 14.14 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 1211 -> 1211 MB; with hot keys, at 1 GB of input CPU 1523 -> 1161 s, shuffle 5.46 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.28 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,19 +33,22 @@ PORTER_STEP1 = [
     ("(?<=[a-rt-z])s$", ""),
     # 1b: -eed after a vowel and a consonant; -ed and -ing after a vowel
     (f"^({CONSONANT}*{VOWEL}+{CONSONANT}.*ee)d$", "$1"),
-    (f"^(?!.*eed$)(.*{VOWEL}.*)(?:ed|ing)$", "$1+"),
+    (f"^(?!.*eed$)({CONSONANT}*{VOWEL}.*)(?:ed|ing)$", "$1+"),
     (r"(at|bl|iz)\+$", "$1e"),
     (r"([b-df-hjkmnp-rtvwx])\1\+$", "$1"),
     (rf"^({CONSONANT}+{VOWEL}(?![wxy]){CONSONANT})\+$", "$1e"),
     (r"\+$", ""),
     # 1c: a final y after a vowel
-    (f"^(.*{VOWEL}.*)y$", "$1i"),
+    (f"^({CONSONANT}*{VOWEL}.*)y$", "$1i"),
 ]
+STEP1_ENDINGS = "s", "ed", "ing", "y"  # step 1 leaves all other words as they are
 
 
 def porter_step1(word: Column) -> Column:
     """Porter steps 1a, 1b and 1c: game, gaming, gamed and games all give game.
     The word ``s``, which would vanish, stays."""
+    stemmed = word
     for ending, stem in PORTER_STEP1:
-        word = F.regexp_replace(word, ending, stem)
-    return word
+        stemmed = F.regexp_replace(stemmed, ending, stem)
+    has_ending = reduce(or_, [word.endswith(ending) for ending in STEP1_ENDINGS])
+    return F.when(has_ending, stemmed).otherwise(word)

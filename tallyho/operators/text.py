@@ -69,12 +69,13 @@ def bag_of_words(parsed: DataFrame, key: str = "doc_id", text: str = "text",
     """``key, word, count``: the words of every document with their counts.
     Lines sharing a key are pooled. Counting is partial per task, so a hot
     word or a key repeated on many lines is combined before the shuffle. A
-    rule is applied once to each distinct word of a document; counts are added up
-    again only if it can turn different words into one."""
-    bag = occurrences(parsed, key, text).groupBy(key, "word").agg(F.count(F.lit(1)).alias("count"))
-    if not getattr(rule, "merges", True):
-        return rule(bag).select(key, "word", "count")
-    return rule(bag).groupBy(key, "word").agg(F.sum("count").alias("count"))
+    rule that can turn different words into one is applied before they are
+    counted, so that they are shuffled and counted once; any other rule is
+    applied once to each distinct word of a document."""
+    merges = getattr(rule, "merges", True)
+    words = occurrences(parsed, key, text, rule if merges else keep_all)
+    bag = words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("count"))
+    return bag if merges else rule(bag).select(key, "word", "count")
 
 
 def word_counts(bag: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plan shape: pruned scans, broadcast dictionary joins, no Python UDFs."""
 
+import re
+
 from tallyho.operators import text as X
 from tallyho.operators.trips import clean_trips
 from tallyho.plans import search, text, trips
@@ -26,6 +28,16 @@ def test_per_query_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_neighbour_search_scores_documents_once(spark, sf001):
+    plan = search.knn_neighbors(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+,pos#\d+,weight#\d+\]", plan)) == 1
+
+
+def test_stemmed_words_are_shuffled_once(spark):
+    docs = spark.createDataFrame([("a", "games")], "doc_id string, text string")
+    assert _plan(X.bag_of_words(docs, rule=X.stem_words)).count("Exchange") == 1
+
+
 def test_trip_lines_are_split_once(spark, sf001):
     plan = clean_trips(spark.read.parquet(f"{sf001}/trip_lines.parquet"))._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("split(") == 1

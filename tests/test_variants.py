@@ -5,6 +5,7 @@ import bz2
 import numpy as np
 import pytest
 
+from tallyho.operators import neighbors as N
 from tallyho.operators import text as X
 from tallyho.operators.shifts import pickup_hot_spots
 from tallyho.plans import categories, regression, search, text
@@ -42,6 +43,23 @@ def test_words_with_one_stem_are_counted_together(spark):
     assert bag == {("a", "game"): 4, ("a", "law"): 1}
 
 
+def test_stemmed_bag_of_odd_documents(spark):
+    rows = [("a", "games"), ("a", "game s"), ("a", "games"), ("b", None), ("c", "1 2"), (None, "ties tied"), (None, "tie")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    bag = {(r.doc_id, r.word): r["count"] for r in X.bag_of_words(docs, rule=X.stem_words).collect()}
+    assert bag == {("a", "game"): 3, ("a", "s"): 1, (None, "ti"): 2, (None, "tie"): 1}
+
+
+def test_queries_without_enough_related_pages_get_the_first_ones(spark):
+    vectors = spark.createDataFrame([("a", 0, 1.0), ("b", 1, 1.0), ("c", 1, 2.0), ("d", 1, 0.0)], "doc_id string, pos int, weight double")
+    links = spark.createDataFrame([(d, "x") for d in ["a", "b", "c", "d", "d", None]], "doc_id string, category string")
+    queries = spark.createDataFrame([(1, 0, 1.0), (2, 1, 1.0), (None, 1, 1.0)], "query_id long, pos int, weight double")
+    found = {(r.query_id, r["rank"]): (r.doc_id, r.score) for r in N.knn_neighbors(vectors, links, queries, 3).collect()}
+    by_c = [("c", 2.0), ("b", 1.0), ("a", 0.0)]
+    want = {1: [("a", 1.0), ("b", 0.0), ("c", 0.0)], 2: by_c, None: by_c}
+    assert found == {(q, n): row for q, rows in want.items() for n, row in enumerate(rows, 1)}
+
+
 def test_exported_lines_hold_every_position(spark, corpus):
     lines = {r.doc_id: r.line for r in text.export_vector_lines(spark, corpus, corpus + "/out").collect()}
     size = spark.read.parquet(corpus + "/out/vocabulary").count()
